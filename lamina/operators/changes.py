@@ -39,6 +39,24 @@ def op_rank(order: Sequence[str]) -> Column:
     return expr
 
 
+def winning_records(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str = "id") -> DataFrame:
+    """The winning envelope row per key (same ordering as ``latest_state``).
+
+    Returns rows with the input's envelope columns, so the result can be
+    merged again with later records: it is the state of a keyed merge.
+    """
+    cols = changes.columns
+    order = F.struct(
+        F.col("ts").alias("_ts"),
+        *[t.alias(f"_t{i}") for i, t in enumerate(tie_breaks)],
+        *[F.col(c) for c in cols],
+    )
+    won = (changes.where(record_key(id_field).isNotNull())
+           .groupBy(record_key(id_field).alias("_key"))
+           .agg(F.max(order).alias("_w")))
+    return won.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
 def latest_state(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str = "id",
                  key_name: str = "key") -> DataFrame:
     """Winning record per key: greatest ts, then ``tie_breaks``, then the record.
