@@ -35,9 +35,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("j", F.from_json("log", LOG, {"mode": "PERMISSIVE"}))
 
 
-def page_views_from(lines: DataFrame) -> DataFrame:
-    """Typed page views from raw (log, dt) rows; identical lines count once."""
-    distinct = lines.groupBy("log").agg(F.min("dt").alias("dt"))
+def page_views_from(lines: DataFrame, landing_days: bool = False) -> DataFrame:
+    """Typed page views from raw (log, dt) rows; identical lines count once.
+
+    With ``landing_days`` each view also carries the set of days its line
+    landed on (a replayed line can land on several).
+    """
+    extra = [F.collect_set("dt").alias("landing_days")] if landing_days else []
+    distinct = lines.groupBy("log").agg(F.min("dt").alias("dt"), *extra)
     parsed = parse_lines(distinct).where(F.col("j.page.page_id").isNotNull())
     c, p = "j.common.", "j.page."
     return parsed.select(
@@ -53,6 +58,7 @@ def page_views_from(lines: DataFrame) -> DataFrame:
         local_day_of_millis(F.col("j.ts")).alias("view_day"),
         F.lower(F.substring_index(F.col(c + "os"), " ", 1)).alias("device"),
         F.col("log").alias("line"),
+        *(["landing_days"] if landing_days else []),
     )
 
 

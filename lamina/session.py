@@ -35,12 +35,17 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Shared folder for checkpoints and state tables.
 
     The cluster names it in ``spark.checkpoint.dir``. Only when that is unset
-    (a local test session) is ``fallback`` installed as the setting.
+    is a fallback installed: ``fallback`` if given, else, for a local-mode
+    session only, a fresh temporary folder. A cluster session without the
+    setting is an error, since executors need a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+            import tempfile
+            fallback = tempfile.mkdtemp(prefix="lamina-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
