@@ -25,6 +25,13 @@ TRIP_ARRIVED = "64003"
 HUB_LEVEL, STATION_LEVEL = 1, 2
 
 
+def version_order(*extra):
+    """Ordering of snapshot versions of one key: update time (NULL lowest),
+    then ``extra``, then creation time and landing day."""
+    return [iso_to_instant(F.col("update_time")), *extra,
+            iso_to_instant(F.col("create_time")), F.col("dt")]
+
+
 def waybill_changes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "waybill_log")
 
@@ -52,7 +59,7 @@ def live_cargo_rows(spark: SparkSession, root: str) -> DataFrame:
 def live_cargo(spark: SparkSession, root: str) -> DataFrame:
     """Latest live version per cargo line (greatest update_time, NULL lowest)."""
     rows = read_table(spark, root, "cargo_lines").where(F.col("is_deleted") == "0")
-    kept = latest_version(rows, "id", [iso_to_instant(F.col("update_time"))])
+    kept = latest_version(rows, "id", version_order())
     return kept.withColumn("waybill_id", F.col("order_id").try_cast("bigint"))
 
 
@@ -112,7 +119,7 @@ def finished_trips(spark: SparkSession, root: str) -> DataFrame:
     raw = (read_table(spark, root, "trips")
            .where((F.col("is_deleted") == "0") & (F.col("status") == TRIP_ARRIVED)
                   & F.col("actual_end_time").isNotNull()))
-    trips = latest_version(raw, "id", [iso_to_instant(F.col("update_time"))])
+    trips = latest_version(raw, "id", version_order())
     start = F.col("actual_start_time").try_cast("bigint")
     end = F.col("actual_end_time").try_cast("bigint")
     planned = start + F.col("estimated_time") * F.lit(60_000)
@@ -126,8 +133,7 @@ def finished_trips(spark: SparkSession, root: str) -> DataFrame:
 def kept_scans(spark: SparkSession, root: str) -> DataFrame:
     """Latest live version of each depot scan (update_time, then status code)."""
     rows = read_table(spark, root, "depot_scans").where(F.col("is_deleted") == "0")
-    return latest_version(rows, "id", [iso_to_instant(F.col("update_time")),
-                                       F.col("status").try_cast("bigint")])
+    return latest_version(rows, "id", version_order(F.col("status").try_cast("bigint")))
 
 
 def sorted_scans(spark: SparkSession, root: str) -> DataFrame:

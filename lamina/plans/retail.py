@@ -30,7 +30,7 @@ def ratio(num: Column, den: Column, scale: int = 2, out: str = "decimal(16,2)")
 def order_headers(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of each order header (greatest operate_time, NULL lowest)."""
     raw = read_table(spark, root, "trade_orders")
-    h = latest_version(raw, "id", [F.col("operate_time")])
+    h = latest_version(raw, "id", [F.col("operate_time"), F.col("ds")])
     return (h.withColumn("order_time", utc_wall_clock_to_instant(F.col("create_time")))
             .withColumn("pay_time", utc_wall_clock_to_instant(F.col("callback_time")))
             .withColumn("finish_at", utc_wall_clock_to_instant(F.col("finish_time"))))
