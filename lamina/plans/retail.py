@@ -193,24 +193,32 @@ def repeat_purchase_by_brand(spark: SparkSession, root: str, as_of: dt.date = DE
             .withColumn("repeat_rate", ratio(F.col("repeat_buyer_count"), F.col("buyer_count"))))
 
 
-def _lines_and_buyers(df: DataFrame, as_of: dt.date, keys: list[str], extras: list[str]) -> DataFrame:
-    out = trailing_members(df, "order_day", as_of, REPORT_WINDOWS, keys + extras, "user_id", keep_empty=True)
+def _lines_and_buyers(df: DataFrame, as_of: dt.date, key: str) -> DataFrame:
+    out = trailing_members(df, "order_day", as_of, REPORT_WINDOWS, [key], "user_id", keep_empty=True)
     out = out.where((F.col("window_days") != 1) | (F.col("rows") > 0))
-    return out.select(F.col("window_days").cast("int"), *keys, *extras,
+    return out.select(F.col("window_days").cast("int"), key,
                       F.col("rows").alias("order_line_count"), F.col("members").alias("buyer_count"))
 
 
+def _names_by(spark: SparkSession, root: str, key: str, cols: list[str]) -> DataFrame:
+    """One row per ``key`` of the sku dimension with its descriptive columns (non-null wins)."""
+    return skus(spark, root).groupBy(key).agg(*[F.max(c).alias(c) for c in cols])
+
+
 def brand_order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Order lines and distinct buyers per brand for 1/7/30 days."""
-    out = _lines_and_buyers(lines_with_sku(spark, root), as_of, ["tm_id", "tm_name"], [])
-    return out.select("window_days", "tm_id", "tm_name", "order_line_count", "buyer_count")
+    out = _lines_and_buyers(lines_with_sku(spark, root), as_of, "tm_id")
+    return (out.join(_names_by(spark, root, "tm_id", ["tm_name"]), "tm_id", "left")
+            .select("window_days", "tm_id", "tm_name", "order_line_count", "buyer_count"))
 
 
 def category_order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Order lines and distinct buyers per three-level category for 1/7/30 days."""
-    keys = ["category1_id", "category1_name", "category2_id", "category2_name", "category3_id", "category3_name"]
-    return _lines_and_buyers(lines_with_sku(spark, root), as_of, keys, []).select(
-        "window_days", *keys, "order_line_count", "buyer_count")
+    cols = ["category1_id", "category1_name", "category2_id", "category2_name", "category3_name"]
+    out = _lines_and_buyers(lines_with_sku(spark, root), as_of, "category3_id")
+    return (out.join(_names_by(spark, root, "category3_id", cols), "category3_id", "left")
+            .select("window_days", "category1_id", "category1_name", "category2_id", "category2_name",
+                    "category3_id", "category3_name", "order_line_count", "buyer_count"))
 
 
 def province_order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
