@@ -20,7 +20,7 @@ sc AS (SELECT *, false AS alld, device AS dkey FROM pv UNION ALL SELECT *, true
 single AS (SELECT period, alld, dkey, mid, min(page_id) = max(page_id) AS single FROM sc GROUP BY ALL),
 g AS (SELECT sc.period, sc.page_id, sc.dkey AS device, min(sc.ps) AS period_start, min(sc.pe) AS period_end,
              count(*) AS view_count, count(DISTINCT sc.mid) AS visitor_count,
-             round(CAST(avg(sc.during_time) AS DECIMAL(30,6)) / 1000, 2) AS avg_stay_seconds,
+             ((sum(sc.during_time) + 5 * count(sc.during_time)) // nullif(10 * count(sc.during_time), 0)) / 100.0 AS avg_stay_seconds,
              count(*) FILTER (WHERE sc.last_page_id IS NULL) AS entry_count,
              count(DISTINCT sc.mid) FILTER (WHERE si.single) AS bouncers
       FROM sc JOIN single si ON si.period = sc.period AND si.alld = sc.alld
