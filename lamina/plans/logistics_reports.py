@@ -418,3 +418,41 @@ def express_city_report(spark, root, as_of: dt.date = DEFAULT_RUN_DATE):
 def express_org_report(spark, root, as_of: dt.date = DEFAULT_RUN_DATE):
     """Pickups, deliveries and sorts per organisation for 1/7/30 days."""
     return _express(spark, root, as_of, "org")
+
+
+# ---------------------------------------------------------------- further summaries
+
+def org_delivered_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Trailing 7/30-day deliveries per receiver station."""
+    ev = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED).select(
+        "day", F.col("after.receiver_district_id").alias("district"))
+    ev = lc.attach_station(ev, spark, root, "district")
+    out = trailing(ev, "day", as_of, LONG_WINDOWS, ["org_id"], counts={"deliver_count": F.lit(True)},
+                   extras={"org_name": F.max("org_name")})
+    return out.select(F.col("window_days").cast("int"), "org_id", "org_name", "deliver_count")
+
+
+def org_sort_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Trailing 7/30-day sorts per organisation with its city and province."""
+    orgs = lc.org_city_province(spark, root)
+    scans = lc.sorted_scans(spark, root).select("sort_day", "org_id").join(orgs, "org_id")
+    out = trailing(scans, "sort_day", as_of, LONG_WINDOWS, ["org_id"], counts={"sort_count": F.lit(True)},
+                   extras={"org_name": F.max("org_name"), "city_id": F.max("city_id"),
+                           "province_id": F.max("province_id")})
+    return out.select(F.col("window_days").cast("int"), "org_id", "org_name", "city_id", "province_id", "sort_count")
+
+
+def transfer_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Waybills through transfer and their amount, from the first day up to the run date."""
+    ev = lc.reached(spark, root, lc.DISPATCHED, lc.TRANSFERRED).where(F.col("day") <= F.lit(as_of))
+    return ev.agg(F.lit(as_of).alias("as_of_day"), F.count(F.lit(1)).alias("transfer_count_td"),
+                  _dec(F.coalesce(F.sum("after.amount"), F.lit(0))).alias("transfer_amount_td"))
+
+
+def trip_org_truck_type_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily finished trips, distance and time per origin organisation and truck type."""
+    trips = lc.finished_trips(spark, root).withColumn(
+        "truck_type", F.nullif(F.regexp_extract("truck_no", TRUCK_SERIES.pattern, 1), F.lit("")))
+    return (trips.groupBy("finish_day", "start_org_id", "truck_type")
+            .agg(F.count(F.lit(1)).alias("trip_count"), _dec(F.sum("actual_distance")).alias("total_distance"),
+                 F.sum("duration_sec").alias("total_seconds")))

@@ -497,3 +497,52 @@ def channel_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
                       ratio(F.col("total_stay_seconds"), F.col("session_count")).alias("stay_per_session"),
                       ratio(F.col("session_count"), F.sum("session_count").over(month_w), 4,
                             "decimal(10,4)").alias("session_share"))
+
+
+# ---------------------------------------------------------------- further summaries
+
+def user_order_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct orders, units and four amounts per user."""
+    return (order_lines(spark, root).groupBy("order_day", "user_id")
+            .agg(F.countDistinct("order_id").alias("order_count"), F.sum("sku_num").alias("order_num"),
+                 *_four_sums()))
+
+
+def user_payment_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily paid orders, units and amount per user, by payment day."""
+    return (paid_lines(spark, root).groupBy("pay_day", "user_id")
+            .agg(F.countDistinct("order_id").alias("payment_count"), F.sum("sku_num").alias("payment_num"),
+                 F.sum("final_amount").cast(D20).alias("payment_amount")))
+
+
+def province_order_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct orders and four amounts per province."""
+    return (order_lines(spark, root).groupBy("order_day", "province_id")
+            .agg(F.countDistinct("order_id").alias("order_count"), *_four_sums()))
+
+
+def province_order_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Trailing 7/30-day distinct orders and four amounts per province."""
+    sums = {c: F.col(c) for c in ("original_amount", "activity_amount", "coupon_amount", "final_amount")}
+    out = trailing_members(order_lines(spark, root), "order_day", as_of, (7, 30), ["province_id"], "order_id",
+                           sums=sums)
+    return out.select(F.col("window_days").cast("int"), "province_id", F.col("members").alias("order_count"),
+                      *[F.col(c).cast(D20).alias(c) for c in sums])
+
+
+def user_sku_order_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Trailing 7/30-day lines, units and four amounts per user and sku."""
+    sums = {"order_num": F.col("sku_num")}
+    sums.update({c: F.col(c) for c in ("original_amount", "activity_amount", "coupon_amount", "final_amount")})
+    out = trailing(order_lines(spark, root), "order_day", as_of, (7, 30), ["user_id", "sku_id"], sums=sums,
+                   counts={"order_line_count": F.lit(True)})
+    return out.select(F.col("window_days").cast("int"), "user_id", "sku_id", "order_line_count",
+                      F.col("order_num").cast("bigint"),
+                      *[F.col(c).cast(D20).alias(c) for c in list(sums)[1:]])
+
+
+def page_visitor_views_1d(spark: SparkSession, root: str) -> DataFrame:
+    """Daily views and dwell time per device (visitor) and page."""
+    return (applog.page_views(spark, root).groupBy("view_day", "mid", "page_id")
+            .agg(F.count(F.lit(1)).alias("view_count"),
+                 F.sum(F.coalesce(F.col("during_time"), F.lit(0))).alias("during_time_sum")))
