@@ -115,6 +115,24 @@ def first_transition(changes: DataFrame, before_status: str | None, after_status
     return _earliest(changes.where(cond), key_name)
 
 
+def first_transitions(changes: DataFrame, stages: dict[str, tuple[str, str]],
+                      key_name: str = "waybill_id") -> DataFrame:
+    """Earliest record per (stage, key) for several status moves in one pass.
+
+    ``stages`` maps a stage name to its (before, after) statuses. One scan and
+    one shuffle serve every stage, instead of one per stage. Returns
+    ``stage``, the key, ``ts`` and the record's ``after`` image.
+    """
+    stage = None
+    for name, (before, after) in stages.items():
+        cond = (F.col("before.status") == before) & (F.col("after.status") == after)
+        stage = F.when(cond, F.lit(name)) if stage is None else stage.when(cond, F.lit(name))
+    tagged = changes.withColumn("stage", stage).where(F.col("stage").isNotNull() & F.col("after.id").isNotNull())
+    won = (tagged.groupBy("stage", F.col("after.id").alias(key_name))
+           .agg(F.min(F.struct("ts", "after")).alias("w")))
+    return won.select("stage", key_name, F.col("w.ts").alias("ts"), F.col("w.after").alias("after"))
+
+
 def first_entry(changes: DataFrame, after_status: str, key_name: str = "waybill_id") -> DataFrame:
     """Earliest record per key whose after status becomes ``after_status``."""
     cond = (F.col("after.status") == after_status) & ~F.col("before.status").eqNullSafe(after_status)

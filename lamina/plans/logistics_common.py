@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.functions import iso_to_instant, local_day_of_millis
-from lamina.operators.changes import first_insert, first_transition
+from lamina.operators.changes import first_insert, first_transition, first_transitions
 from lamina.operators.picking import latest_version
 from lamina.sources.tables import read_dimension, read_table
 
@@ -50,6 +50,11 @@ def reached(spark: SparkSession, root: str, before: str, after: str) -> DataFram
     return with_event_day(first_transition(waybill_changes(spark, root), before, after))
 
 
+def reached_many(spark: SparkSession, root: str, stages: dict[str, tuple[str, str]]) -> DataFrame:
+    """First record of several status moves per waybill, from one scan; adds ``day``."""
+    return with_event_day(first_transitions(waybill_changes(spark, root), stages))
+
+
 def live_cargo_rows(spark: SparkSession, root: str) -> DataFrame:
     """Live cargo rows (every version) with the waybill id as a number."""
     return (read_table(spark, root, "cargo_lines").where(F.col("is_deleted") == "0")

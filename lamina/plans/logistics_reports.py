@@ -214,17 +214,16 @@ def add_to_date(previous: DataFrame, delta: DataFrame, keys: list[str], measures
 def in_transit_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Waybills dispatched but not yet through transfer, at the run date.
 
-    A signed union: dispatches count +1 and transfers -1, summed once.
+    A signed sum: dispatches count +1 and transfers -1, found in one scan.
     """
-    disp = lc.reached(spark, root, lc.AWAITING_DISPATCH, lc.DISPATCHED).select(
-        "day", F.lit(1).alias("sign"), F.col("after.amount").alias("amount"))
-    done = lc.reached(spark, root, lc.DISPATCHED, lc.TRANSFERRED).select(
-        "day", F.lit(-1).alias("sign"), F.col("after.amount").alias("amount"))
-    both = disp.unionByName(done).where(F.col("day") <= F.lit(as_of))
+    ev = lc.reached_many(spark, root, {"dispatch": (lc.AWAITING_DISPATCH, lc.DISPATCHED),
+                                       "transfer": (lc.DISPATCHED, lc.TRANSFERRED)})
+    sign = F.when(F.col("stage") == "dispatch", 1).otherwise(-1)
+    both = ev.where(F.col("day") <= F.lit(as_of)).withColumn("sign", sign)
     return both.agg(
         F.lit(as_of).alias("as_of_day"),
         F.coalesce(F.sum("sign"), F.lit(0)).cast("bigint").alias("in_transit_count"),
-        _dec(F.coalesce(F.sum(F.col("amount") * F.col("sign")), F.lit(0))).alias("in_transit_amount"))
+        _dec(F.coalesce(F.sum(F.col("after.amount") * F.col("sign")), F.lit(0))).alias("in_transit_amount"))
 
 
 # ---------------------------------------------------------------- reports
@@ -249,22 +248,24 @@ def order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DA
                       _dec(F.coalesce(F.col("order_amount"), F.lit(0))).alias("order_amount"))
 
 
-def _side(spark, root, before, after, as_of, prefix) -> DataFrame:
-    ev = lc.reached(spark, root, before, after).select("day", F.col("after.amount").alias("amount"))
-    out = trailing(ev, "day", as_of, REPORT_WINDOWS, [], sums={"amount": F.col("amount")},
-                   counts={"count": F.lit(True)}, keep_empty=True)
-    some = F.col("count") > 0
-    return out.select(F.col("window_days").cast("int"),
-                      F.when(some, F.col("count")).alias(f"{prefix}_count"),
-                      F.when(some, _dec(F.col("amount"))).alias(f"{prefix}_amount"))
-
-
 def trans_order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Pickups and dispatches side by side for 1/7/30 days."""
-    pick = _side(spark, root, lc.PAID, lc.PICKED_UP, as_of, "pickup")
-    disp = _side(spark, root, lc.AWAITING_DISPATCH, lc.DISPATCHED, as_of, "dispatch")
-    return pick.join(disp, "window_days").select(
-        "window_days", "pickup_count", "pickup_amount", "dispatch_count", "dispatch_amount")
+    """Pickups and dispatches side by side for 1/7/30 days (one scan of the log).
+
+    A side with nothing in a window gives NULL for both of its columns.
+    """
+    ev = lc.reached_many(spark, root, {"pickup": (lc.PAID, lc.PICKED_UP),
+                                       "dispatch": (lc.AWAITING_DISPATCH, lc.DISPATCHED)})
+    is_p, is_d = F.col("stage") == "pickup", F.col("stage") == "dispatch"
+    amt = F.col("after.amount")
+    out = trailing(ev, "day", as_of, REPORT_WINDOWS, [],
+                   sums={"pickup_amount": F.when(is_p, amt), "dispatch_amount": F.when(is_d, amt)},
+                   counts={"pickup_count": is_p, "dispatch_count": is_d}, keep_empty=True)
+    cols = []
+    for side in ("pickup", "dispatch"):
+        some = F.col(f"{side}_count") > 0
+        cols += [F.when(some, F.col(f"{side}_count")).alias(f"{side}_count"),
+                 F.when(some, _dec(F.col(f"{side}_amount"))).alias(f"{side}_amount")]
+    return out.select(F.col("window_days").cast("int"), *cols)
 
 
 def _with_trip_averages(df: DataFrame) -> DataFrame:
@@ -381,26 +382,33 @@ def express_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_
 
 
 def _express(spark: SparkSession, root: str, as_of: dt.date, level: str) -> DataFrame:
+    """Pickups (sender side), deliveries (receiver side) and sorts per ``level``.
+
+    Pickups and deliveries come from one scan of the change log; the two
+    trailing aggregates are combined per key with one drill-across.
+    """
     key = f"{level}_id"
-    pick = lc.reached(spark, root, lc.PAID, lc.PICKED_UP).select(
-        "day", F.col("after.amount").alias("amount"),
-        F.col(f"after.sender_{level if level != 'org' else 'district'}_id").alias("_k"))
-    deliv = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED).select(
-        "day", F.col(f"after.receiver_{level if level != 'org' else 'district'}_id").alias("_k"))
+    ev = lc.reached_many(spark, root, {"pickup": (lc.PAID, lc.PICKED_UP),
+                                       "deliver": (lc.TRANSFERRED, lc.DELIVERED)})
+    field = "district" if level == "org" else level
+    is_p = F.col("stage") == "pickup"
+    ev = ev.select("day", "stage", F.col("after.amount").alias("amount"),
+                   F.when(is_p, F.col(f"after.sender_{field}_id"))
+                   .otherwise(F.col(f"after.receiver_{field}_id")).alias("_k"))
     sorts = lc.sorted_scans(spark, root).select("sort_day", "org_id")
     if level == "org":
-        pick = lc.attach_station(pick, spark, root, "_k").drop("_k", "org_name")
-        deliv = lc.attach_station(deliv, spark, root, "_k").drop("_k", "org_name")
+        ev = lc.attach_station(ev, spark, root, "_k").drop("_k", "org_name")
     else:
-        pick = pick.withColumn(key, F.col("_k").try_cast("bigint")).drop("_k")
-        deliv = deliv.withColumn(key, F.col("_k").try_cast("bigint")).drop("_k")
+        ev = ev.withColumn(key, F.col("_k").try_cast("bigint")).drop("_k")
         orgs = lc.org_city_province(spark, root).select("org_id", key)
         sorts = sorts.join(orgs, "org_id").drop("org_id")
-    p = trailing(pick, "day", as_of, REPORT_WINDOWS, [key], sums={"pickup_amount": F.col("amount")},
-                 counts={"pickup_count": F.lit(True)})
-    d = trailing(deliv, "day", as_of, REPORT_WINDOWS, [key], counts={"deliver_count": F.lit(True)})
+    w = trailing(ev, "day", as_of, REPORT_WINDOWS, [key], sums={"pickup_amount": F.when(is_p, F.col("amount"))},
+                 counts={"pickup_count": is_p, "deliver_count": ~is_p})
+    w = w.select("window_days", key,
+                 F.when(F.col("pickup_count") > 0, F.col("pickup_count")).alias("pickup_count"), "pickup_amount",
+                 F.when(F.col("deliver_count") > 0, F.col("deliver_count")).alias("deliver_count"))
     s = trailing(sorts, "sort_day", as_of, REPORT_WINDOWS, [key], counts={"sort_count": F.lit(True)})
-    out = drill_across([p, d, s], ["window_days", key])
+    out = drill_across([w, s], ["window_days", key])
     return out.select(F.col("window_days").cast("int"), key, "pickup_count",
                       _dec(F.col("pickup_amount")).alias("pickup_amount"), "deliver_count", "sort_count")
 

@@ -366,18 +366,22 @@ def session_stats_1d(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_traffic_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Per channel for 1/7/30 days: devices, sessions, time and pages per session, bounce rate."""
-    sd = session_days(applog.page_views(spark, root))
-    s = trailing(sd, "view_day", as_of, REPORT_WINDOWS, ["channel"],
-                 sums={"ms": F.col("during_time_sum"), "pages": F.col("page_count")},
-                 counts={"session_count": F.lit(True), "bounces": F.col("page_count") == 1})
-    d = trailing_members(sd, "view_day", as_of, REPORT_WINDOWS, ["channel"], "mid").select(
-        "window_days", "channel", F.col("members").alias("device_count"))
-    return (s.join(d, ["window_days", "channel"])
-            .select(F.col("window_days").cast("int"), "channel", "device_count", "session_count",
-                    F.floor(F.col("ms") / (F.col("session_count") * 1000)).cast("bigint").alias("avg_session_seconds"),
-                    F.floor(F.col("pages") / F.col("session_count")).cast("bigint").alias("avg_page_count"),
-                    ratio(F.col("bounces"), F.col("session_count")).alias("bounce_rate")))
+    """Per channel for 1/7/30 days: devices, sessions, time and pages per session, bounce rate.
+
+    One two-stage pass over the session-days: per (channel, device) with
+    per-window sums, then per channel.
+    """
+    sd = session_days(applog.page_views(spark, root)).withColumn(
+        "bounce", (F.col("page_count") == 1).cast("int"))
+    out = trailing_members(sd, "view_day", as_of, REPORT_WINDOWS, ["channel"], "mid",
+                           sums={"ms": F.col("during_time_sum"), "pages": F.col("page_count"),
+                                 "bounces": F.col("bounce")})
+    n = F.col("rows")
+    return out.select(F.col("window_days").cast("int"), "channel", F.col("members").alias("device_count"),
+                      n.alias("session_count"),
+                      F.floor(F.col("ms") / (n * 1000)).cast("bigint").alias("avg_session_seconds"),
+                      F.floor(F.col("pages") / n).cast("bigint").alias("avg_page_count"),
+                      ratio(F.col("bounces"), n).alias("bounce_rate"))
 
 
 def page_path_edges(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lamina.config import DEFAULT_RUN_DATE
-from lamina.operators.windows import assign_periods, in_window
+from lamina.operators.windows import assign_periods, in_window, periods
 from lamina.plans import applog
 
 D16 = "decimal(16,2)"
@@ -45,16 +45,23 @@ def page_report_by_device(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     """Per period, page and device (and all devices): views, visitors, stay, entries and bounce.
 
     A visitor bounces on a page when all their views in the period (within
-    the device for split rows) are of one page. Both stages aggregate before
-    joining, so a hot device contributes one row per (period, scope, page).
+    the device for split rows) are of one page. Views are first reduced to
+    one row per (day, device, visitor, page); only that reduced table is fanned
+    out to the periods and device scopes, so no view is copied before the
+    first aggregation and a hot device is combined map-side.
     """
-    v = _device_scopes(assign_periods(applog.page_views(spark, root), "view_day", as_of))
+    lo = min(p[1] for p in periods(as_of))
+    daily = (applog.page_views(spark, root).where(in_window_range(F.col("view_day"), lo, as_of))
+             .groupBy("view_day", "device", "mid", "page_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("during_time").alias("ms"),
+                  F.count("during_time").alias("n_ms"),
+                  F.count_if(F.col("last_page_id").isNull()).alias("entries")))
+    v = _device_scopes(assign_periods(daily, "view_day", as_of))
     keys = ["period", "scope", "mid"]
-    single = v.groupBy(*keys).agg((F.min("page_id") == F.max("page_id")).alias("single"))
     per_visitor = (v.groupBy(*keys, "page_id", "period_start", "period_end", "device")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("during_time").alias("ms"),
-                        F.count("during_time").alias("n_ms"),
-                        F.count_if(F.col("last_page_id").isNull()).alias("entries")))
+                   .agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"), F.sum("n_ms").alias("n_ms"),
+                        F.sum("entries").alias("entries")))
+    single = per_visitor.groupBy(*keys).agg((F.count(F.lit(1)) == 1).alias("single"))
     out = (per_visitor.join(single, keys)
            .groupBy("period", "scope", "page_id", "period_start", "period_end", "device")
            .agg(F.sum("n").alias("view_count"), F.count(F.lit(1)).alias("visitor_count"),
@@ -67,39 +74,52 @@ def page_report_by_device(spark: SparkSession, root: str, as_of: dt.date = DEFAU
         pct(F.col("bouncers"), F.col("visitor_count")).alias("bounce_rate"))
 
 
+def in_window_range(day, lo: dt.date, hi: dt.date):
+    return (day >= F.lit(lo)) & (day <= F.lit(hi))
+
+
 def next_view_times(views: DataFrame) -> DataFrame:
-    """Per (period, visitor, view time): the visitor's next strictly later view time.
+    """Per (visitor, view time): the visitor's next strictly later view time.
 
     The ordering window is split by day, so a device with a large share of
     all views (a shared kiosk) is spread over many tasks; the last time of a
-    day is linked to the first time of the visitor's next active day in the
-    period through a per-day table with one row per visitor and day.
+    day is linked to the first time of the visitor's next active day through
+    a per-day table with one row per visitor and day.
     """
-    times = views.select("period", "mid", "view_day", "ts").distinct()
-    w_day = Window.partitionBy("period", "mid", "view_day").orderBy("ts")
+    times = views.select("mid", "view_day", "ts").distinct()
+    w_day = Window.partitionBy("mid", "view_day").orderBy("ts")
     within = times.withColumn("next_ts", F.lead("ts").over(w_day))
-    days = times.groupBy("period", "mid", "view_day").agg(F.min("ts").alias("day_first"))
-    w_mid = Window.partitionBy("period", "mid").orderBy("view_day")
+    days = times.groupBy("mid", "view_day").agg(F.min("ts").alias("day_first"))
+    w_mid = Window.partitionBy("mid").orderBy("view_day")
     days = days.withColumn("next_day_first", F.lead("day_first").over(w_mid)).drop("day_first")
-    return (within.join(days, ["period", "mid", "view_day"])
-            .select("period", "mid", "ts", F.coalesce("next_ts", "next_day_first").alias("next_ts")))
+    return (within.join(days, ["mid", "view_day"])
+            .select("mid", "ts", F.coalesce("next_ts", "next_day_first").alias("next_ts")))
 
 
 def page_transitions(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Per period, page-to-next-page transitions with counts, percent and mean gap."""
-    v = assign_periods(applog.page_views(spark, root), "view_day", as_of).select(
-        "period", "mid", "view_day", "ts", "page_id")
+    """Per period, page-to-next-page transitions with counts, percent and mean gap.
+
+    Every period ends on the run date, so a view's next view within a period
+    is its next view among all views up to the run date: transitions are
+    found once over the widest period, summed per day, and only the per-day
+    totals are assigned to periods. The percent divides by the number of
+    (visitor, page) pairs of the period that have a later view in it.
+    """
+    lo = min(p[1] for p in periods(as_of))
+    v = (applog.page_views(spark, root).where(in_window_range(F.col("view_day"), lo, as_of))
+         .select("mid", "view_day", "ts", "page_id"))
     nxt = next_view_times(v).where(F.col("next_ts").isNotNull())
-    src = v.join(nxt, ["period", "mid", "ts"])
-    dst = v.select("period", "mid", F.col("ts").alias("next_ts"), F.col("page_id").alias("to_page"))
-    pairs = src.join(dst, ["period", "mid", "next_ts"])
-    per = (pairs.groupBy("period", F.col("page_id").alias("from_page"), "to_page")
-           .agg(F.count(F.lit(1)).alias("transition_count"),
-                F.sum(F.col("next_ts") - F.col("ts")).alias("gap_ms")))
-    last = v.groupBy("period", "mid").agg(F.max("ts").alias("last_ts"))
-    p = (v.join(last, ["period", "mid"]).where(F.col("ts") < F.col("last_ts"))
-         .select("period", "mid", "page_id").distinct()
-         .groupBy("period").agg(F.count(F.lit(1)).alias("P")))
+    dst = v.select("mid", F.col("ts").alias("next_ts"), F.col("page_id").alias("to_page"))
+    daily = (v.join(nxt, ["mid", "ts"]).join(dst, ["mid", "next_ts"])
+             .groupBy("view_day", F.col("page_id").alias("from_page"), "to_page")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("next_ts") - F.col("ts")).alias("gap_ms")))
+    per = (assign_periods(daily, "view_day", as_of)
+           .groupBy("period", "from_page", "to_page")
+           .agg(F.sum("n").alias("transition_count"), F.sum("gap_ms").alias("gap_ms")))
+    last = v.groupBy("mid").agg(F.max("ts").alias("last_ts"))
+    pair_day = (v.join(last, "mid").where(F.col("ts") < F.col("last_ts"))
+                .groupBy("mid", "page_id").agg(F.max("view_day").alias("d")))
+    p = (assign_periods(pair_day, "d", as_of).groupBy("period").agg(F.count(F.lit(1)).alias("P")))
     return (per.join(p, "period")
             .select("period", "from_page", "to_page", "transition_count",
                     mean_seconds(F.col("gap_ms"), F.col("transition_count")).alias("avg_gap_seconds"),
