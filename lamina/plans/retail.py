@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lamina.config import DEFAULT_RUN_DATE, OPEN_END, REPORT_WINDOWS
 from lamina.functions import iso_to_instant, local_day_of_instant, utc_wall_clock_to_instant
 from lamina.operators.picking import latest_version
+from lamina.operators.ranking import lead_across_days, rank_desc, top_k
 from lamina.operators.windows import in_window, trailing, trailing_members, window_start
 from lamina.plans import applog
 from lamina.plans.members import member_changes, members_registered
@@ -310,8 +311,8 @@ def sku_pay_rank(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DA
     out = wide.select("sku_id", *[F.coalesce(F.col(str(n)), F.lit(0)).cast(D20).alias(f"pay_amount_{n}d")
                                   for n in REPORT_WINDOWS])
     for n in REPORT_WINDOWS:
-        out = out.withColumn(f"rank_{n}d", F.rank().over(Window.orderBy(F.col(f"pay_amount_{n}d").desc())).cast("int"))
-    return out
+        out = rank_desc(out, [], f"pay_amount_{n}d", f"rank_{n}d")
+    return out.select("sku_id", *[f"pay_amount_{n}d" for n in REPORT_WINDOWS], *[f"rank_{n}d" for n in REPORT_WINDOWS])
 
 
 def brand_top_three_skus(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE, k: int = 3) -> DataFrame:
@@ -320,8 +321,7 @@ def brand_top_three_skus(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
              .groupBy("tm_id", "sku_id")
              .agg(F.max("tm_name").alias("tm_name"), F.max("sku_dim_name").alias("sku_name"),
                   F.sum("sku_num").alias("units")))
-    w = Window.partitionBy("tm_id").orderBy(F.col("units").desc())
-    return (units.withColumn("sku_rank", F.rank().over(w).cast("int")).where(F.col("sku_rank") <= k)
+    return (top_k(units, ["tm_id"], [F.col("units").desc()], k, keep_ties=True, name="sku_rank")
             .select("tm_id", "tm_name", "sku_id", "sku_name", "units", "sku_rank"))
 
 
@@ -470,19 +470,18 @@ def user_activity_report(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
 def keyword_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Monthly searches, searchers, clicks and click fraction per normalised keyword."""
     v = applog.page_views(spark, root)
-    w = Window.partitionBy("session_id").orderBy("view_time", "line")
-    nxt = v.withColumn("next_page", F.lead("page_id").over(w))
+    nxt = lead_across_days(v, ["session_id"], "view_day", ["ts", "line"], ["page_id"])
     kw = F.lower(F.regexp_replace(F.col("item"), r"(?U)^\s+|\s+$", ""))
     searches = (nxt.where((F.col("item_type") == "keyword"))
                 .withColumn("keyword", kw).where(F.length("keyword") > 0)
                 .withColumn("month", F.trunc("view_day", "month")))
     per = (searches.groupBy("month", "keyword")
            .agg(F.count(F.lit(1)).alias("search_count"), F.countDistinct("mid").alias("searcher_count"),
-                F.count_if(F.col("next_page") == "good_detail").alias("click_count")))
-    rank_w = Window.partitionBy("month").orderBy(F.col("search_count").desc())
-    return per.select("month", "keyword", "search_count", "searcher_count", "click_count",
-                      ratio(F.col("click_count"), F.col("search_count"), 4, "decimal(10,4)").alias("click_fraction"),
-                      F.rank().over(rank_w).cast("int").alias("search_rank"))
+                F.count_if(F.col("next_page_id") == "good_detail").alias("click_count")))
+    return rank_desc(per, ["month"], "search_count", "search_rank").select(
+        "month", "keyword", "search_count", "searcher_count", "click_count",
+        ratio(F.col("click_count"), F.col("search_count"), 4, "decimal(10,4)").alias("click_fraction"),
+        "search_rank")
 
 
 def channel_monthly_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -142,3 +142,21 @@ def test_scan_pushes_filters_and_prunes_columns(spark):
     text = plan_text(logistics_reports.dispatch_1d(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(before.status), IsNotNull(after.status)" in text
     assert "ReadSchema: struct<before:struct<status:string>" in text
+
+
+def test_rank_desc_matches_sql_rank_with_ties(spark):
+    from lamina.operators.ranking import rank_desc
+    df = spark.createDataFrame([("a", "x", 5), ("a", "y", 9), ("a", "z", 5), ("a", "w", 1), ("b", "x", 3)],
+                               "g string, k string, v int")
+    got = rank_desc(df, ["g"], "v", "r").select("g", "k", "r")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", "w", 4), ("a", "x", 2), ("a", "y", 1), ("a", "z", 2), ("b", "x", 1)]
+
+
+def test_lead_across_days_links_the_next_active_day(spark):
+    from lamina.operators.ranking import lead_across_days
+    d1, d3 = dt.date(2024, 4, 1), dt.date(2024, 4, 3)
+    df = spark.createDataFrame([("s", d1, 1, "a"), ("s", d1, 2, "b"), ("s", d3, 9, "c"), ("t", d1, 5, "q")],
+                               "sid string, day date, ts int, page string")
+    got = lead_across_days(df, ["sid"], "day", ["ts"], ["page"]).select("sid", "ts", "next_page")
+    assert sorted(tuple(r) for r in got.collect()) == [("s", 1, "b"), ("s", 2, "c"), ("s", 9, None), ("t", 5, None)]
