@@ -12,7 +12,7 @@ from lamina.functions import millis_to_instant
 from lamina.operators.changes import delete_first_then_status, record_key, winning_records
 from lamina.session import scratch_path
 from lamina.sources.tables import MEMBER_ENVELOPE, WAYBILL_ENVELOPE, table_path
-from lamina.sources.writers import VersionedTable
+from lamina.sources.writers import BucketedStateTable
 from lamina.streaming import stream_path
 
 
@@ -26,23 +26,22 @@ def read_change_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def merge_stream_into_state(changes: DataFrame, state_root: str, checkpoint: str,
-                            schema: T.StructType, tie_breaks: Sequence[Column]) -> VersionedTable:
+                            schema: T.StructType, tie_breaks: Sequence[Column],
+                            buckets: int = 64) -> BucketedStateTable:
     """Keep the winning record per key in a state table, one merge per micro-batch.
 
-    Each batch is merged with the previous state and committed as version
-    ``batch_id + 1``. A batch already committed (a replay after a restart) is
-    skipped, and merging is idempotent anyway: the winner of a key depends
-    only on the records, never on how they were batched. Tombstones stay in
-    the state, so late records cannot revive a deleted key.
+    Each batch is merged only into the hash buckets its keys fall in (see
+    ``BucketedStateTable``); a batch id already committed (a replay after a
+    restart) is skipped. Merging is idempotent anyway: the winner of a key
+    depends only on the records, never on how they were batched. Tombstones
+    stay in the state, so late records cannot revive a deleted key.
     """
     spark = changes.sparkSession
-    table = VersionedTable(spark, state_root, schema)
+    table = BucketedStateTable(spark, state_root, schema, record_key(), buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 <= table.latest_version():
-            return
-        merged = winning_records(table.read().unionByName(batch), tie_breaks)
-        table.commit(merged, version=batch_id + 1)
+        keyed = batch.where(record_key().isNotNull())
+        table.merge(keyed, batch_id, lambda old, new: winning_records(old.unionByName(new), tie_breaks))
 
     (changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())

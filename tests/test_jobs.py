@@ -148,3 +148,20 @@ def test_forecast_cards_are_extracted(spark):
         (1, "North Province", "Harbor City", "Monday", "04/15", "Light rain", "21°C", "14°C"),
         (1, "North Province", "Harbor City", "Tuesday", "04/16", "Cloudy", "19°C", "12°C"),
     ]
+
+
+def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
+    from lamina.sources.writers import BucketedStateTable
+    schema = spark.createDataFrame([], "k bigint, v bigint").schema
+    table = BucketedStateTable(spark, os.path.join(workdir, "s"), schema, F.col("k"), buckets=8)
+
+    def newest(old, new):
+        return old.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+
+    table.merge(spark.createDataFrame([(i, 0) for i in range(100)], schema), 0, newest)
+    table.merge(spark.createDataFrame([(5, 9)], schema), 1, newest)
+    table.merge(spark.createDataFrame([(5, 7), (6, 7)], schema), 1, newest)  # replayed batch id: skipped
+    commits = spark.read.parquet(os.path.join(workdir, "s", "_commits"))
+    assert commits.where("batch = 1").count() == 1
+    state = {r["k"]: r["v"] for r in table.read().collect()}
+    assert len(state) == 100 and state[5] == 9 and state[6] == 0
