@@ -102,7 +102,7 @@ def delete_then_update_create_read() -> list[Column]:
 
 
 def first_transition(changes: DataFrame, before_status: str | None, after_status: str,
-                     key_name: str = "waybill_id") -> DataFrame:
+                     key_name: str = "waybill_id", fields: Sequence[str] | None = None) -> DataFrame:
     """Earliest record per key whose status moves ``before_status`` -> ``after_status``.
 
     ``before_status=None`` selects the insert (``op = 'c'``) records with that
@@ -115,8 +115,16 @@ def first_transition(changes: DataFrame, before_status: str | None, after_status
     return _earliest(changes.where(cond), key_name)
 
 
+def _image(fields: Sequence[str] | None) -> Column:
+    """The after image, or only ``fields`` of it, so unused nested columns are
+    pruned from the scan and never shuffled."""
+    if fields is None:
+        return F.col("after")
+    return F.struct(*[F.col(f"after.{f}").alias(f) for f in fields])
+
+
 def first_transitions(changes: DataFrame, stages: dict[str, tuple[str, str]],
-                      key_name: str = "waybill_id") -> DataFrame:
+                      key_name: str = "waybill_id", fields: Sequence[str] | None = None) -> DataFrame:
     """Earliest record per (stage, key) for several status moves in one pass.
 
     ``stages`` maps a stage name to its (before, after) statuses. One scan and
@@ -129,23 +137,25 @@ def first_transitions(changes: DataFrame, stages: dict[str, tuple[str, str]],
         stage = F.when(cond, F.lit(name)) if stage is None else stage.when(cond, F.lit(name))
     tagged = changes.withColumn("stage", stage).where(F.col("stage").isNotNull() & F.col("after.id").isNotNull())
     won = (tagged.groupBy("stage", F.col("after.id").alias(key_name))
-           .agg(F.min(F.struct("ts", "after")).alias("w")))
+           .agg(F.min(F.struct(F.col("ts"), _image(fields).alias("after"))).alias("w")))
     return won.select("stage", key_name, F.col("w.ts").alias("ts"), F.col("w.after").alias("after"))
 
 
-def first_entry(changes: DataFrame, after_status: str, key_name: str = "waybill_id") -> DataFrame:
+def first_entry(changes: DataFrame, after_status: str, key_name: str = "waybill_id",
+                fields: Sequence[str] | None = None) -> DataFrame:
     """Earliest record per key whose after status becomes ``after_status``."""
     cond = (F.col("after.status") == after_status) & ~F.col("before.status").eqNullSafe(after_status)
-    return _earliest(changes.where(cond), key_name)
+    return _earliest(changes.where(cond), key_name, fields)
 
 
-def first_insert(changes: DataFrame, key_name: str = "waybill_id") -> DataFrame:
+def first_insert(changes: DataFrame, key_name: str = "waybill_id",
+                 fields: Sequence[str] | None = None) -> DataFrame:
     """Each key's earliest insert (``op = 'c'``) record."""
-    return _earliest(changes.where(F.col("op") == "c"), key_name)
+    return _earliest(changes.where(F.col("op") == "c"), key_name, fields)
 
 
-def _earliest(records: DataFrame, key_name: str) -> DataFrame:
+def _earliest(records: DataFrame, key_name: str, fields: Sequence[str] | None = None) -> DataFrame:
     won = (records.where(F.col("after.id").isNotNull())
            .groupBy(F.col("after.id").alias(key_name))
-           .agg(F.min(F.struct("ts", "after")).alias("w")))
+           .agg(F.min(F.struct(F.col("ts"), _image(fields).alias("after"))).alias("w")))
     return won.select(key_name, F.col("w.ts").alias("ts"), F.col("w.after").alias("after"))

@@ -40,19 +40,20 @@ def with_event_day(df: DataFrame, ts_col: str = "ts", day_col: str = "day") -> D
     return df.withColumn(day_col, local_day_of_millis(F.col(ts_col)))
 
 
-def placed(spark: SparkSession, root: str) -> DataFrame:
-    """Each waybill's insert record: waybill_id, ts, day and its after image."""
-    return with_event_day(first_insert(waybill_changes(spark, root)))
+def placed(spark: SparkSession, root: str, fields=None) -> DataFrame:
+    """Each waybill's insert record: waybill_id, ts, day and its after image
+    (only ``fields`` of it when given)."""
+    return with_event_day(first_insert(waybill_changes(spark, root), fields=fields))
 
 
-def reached(spark: SparkSession, root: str, before: str, after: str) -> DataFrame:
+def reached(spark: SparkSession, root: str, before: str, after: str, fields=None) -> DataFrame:
     """Each waybill's first record moving ``before`` -> ``after``, with its day."""
-    return with_event_day(first_transition(waybill_changes(spark, root), before, after))
+    return with_event_day(first_transition(waybill_changes(spark, root), before, after, fields=fields))
 
 
-def reached_many(spark: SparkSession, root: str, stages: dict[str, tuple[str, str]]) -> DataFrame:
+def reached_many(spark: SparkSession, root: str, stages: dict[str, tuple[str, str]], fields=None) -> DataFrame:
     """First record of several status moves per waybill, from one scan; adds ``day``."""
-    return with_event_day(first_transitions(waybill_changes(spark, root), stages))
+    return with_event_day(first_transitions(waybill_changes(spark, root), stages, fields=fields))
 
 
 def live_cargo_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +76,7 @@ def order_type_pairs(spark: SparkSession, root: str) -> DataFrame:
     A waybill with several lines of one type counts once for that type.
     """
     types = live_cargo_rows(spark, root).select("waybill_id", "cargo_type").distinct()
-    orders = placed(spark, root).select(
+    orders = placed(spark, root, ["amount", "sender_district_id", "sender_city_id"]).select(
         "waybill_id", "day", F.col("after.amount").alias("amount"),
         F.col("after.sender_district_id").alias("sender_district_id"),
         F.col("after.sender_city_id").alias("sender_city_id"))

@@ -56,7 +56,7 @@ def _with_city_province(df: DataFrame, spark: SparkSession, root: str, district_
 
 def org_pickup_1d(spark: SparkSession, root: str) -> DataFrame:
     """Daily pickups and amount per sender station with city and province."""
-    ev = lc.reached(spark, root, lc.PAID, lc.PICKED_UP).select(
+    ev = lc.reached(spark, root, lc.PAID, lc.PICKED_UP, ["amount", "sender_district_id"]).select(
         "waybill_id", "day", F.col("after.amount").alias("amount"),
         F.col("after.sender_district_id").alias("district"))
     ev = lc.attach_station(ev, spark, root, "district")
@@ -74,7 +74,7 @@ def org_pickup_1d(spark: SparkSession, root: str) -> DataFrame:
 
 def dispatch_1d(spark: SparkSession, root: str) -> DataFrame:
     """Daily dispatched waybills and amount over the whole network."""
-    ev = lc.reached(spark, root, lc.AWAITING_DISPATCH, lc.DISPATCHED)
+    ev = lc.reached(spark, root, lc.AWAITING_DISPATCH, lc.DISPATCHED, ["amount"])
     return (ev.groupBy(F.col("day").alias("dispatch_day"))
             .agg(F.count(F.lit(1)).alias("dispatch_count"),
                  _dec(F.sum("after.amount"), "decimal(16,2)").alias("dispatch_amount")))
@@ -82,7 +82,7 @@ def dispatch_1d(spark: SparkSession, root: str) -> DataFrame:
 
 def org_delivered_1d(spark: SparkSession, root: str) -> DataFrame:
     """Daily delivered waybills per receiver station with city and province."""
-    ev = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED).select(
+    ev = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED, ["receiver_district_id"]).select(
         "waybill_id", "day", F.col("after.receiver_district_id").alias("district"))
     ev = lc.attach_station(ev, spark, root, "district")
     daily = (ev.groupBy(F.col("day").alias("deliver_day"), "org_id", "district")
@@ -125,7 +125,7 @@ def cargo_type_orders_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
 
 def org_pickup_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Trailing 7/30-day pickups and amount per sender station."""
-    ev = lc.reached(spark, root, lc.PAID, lc.PICKED_UP).select(
+    ev = lc.reached(spark, root, lc.PAID, lc.PICKED_UP, ["amount", "sender_district_id"]).select(
         "waybill_id", "day", F.col("after.amount").alias("amount"),
         F.col("after.sender_district_id").alias("district"))
     ev = lc.attach_station(ev, spark, root, "district")
@@ -188,7 +188,7 @@ def dispatch_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RU
     The running sum runs over the per-day totals (one row per day), so its
     single window partition is bounded by the number of days, not by data.
     """
-    ev = lc.reached(spark, root, lc.AWAITING_DISPATCH, lc.DISPATCHED).where(F.col("day") <= F.lit(as_of))
+    ev = lc.reached(spark, root, lc.AWAITING_DISPATCH, lc.DISPATCHED, ["amount"]).where(F.col("day") <= F.lit(as_of))
     daily = (ev.groupBy(F.greatest(F.col("day"), F.lit(span_start)).alias("as_of_day"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("after.amount").alias("amt")))
     days = spark.range(1).select(
@@ -217,7 +217,7 @@ def in_transit_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     A signed sum: dispatches count +1 and transfers -1, found in one scan.
     """
     ev = lc.reached_many(spark, root, {"dispatch": (lc.AWAITING_DISPATCH, lc.DISPATCHED),
-                                       "transfer": (lc.DISPATCHED, lc.TRANSFERRED)})
+                                       "transfer": (lc.DISPATCHED, lc.TRANSFERRED)}, ["amount"])
     sign = F.when(F.col("stage") == "dispatch", 1).otherwise(-1)
     both = ev.where(F.col("day") <= F.lit(as_of)).withColumn("sign", sign)
     return both.agg(
@@ -241,7 +241,7 @@ def order_cargo_type_report(spark: SparkSession, root: str, as_of: dt.date = DEF
 
 def order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Placed orders and amount for 1/7/30 days; one row per window."""
-    orders = lc.placed(spark, root).select("day", F.col("after.amount").alias("amount"))
+    orders = lc.placed(spark, root, ["amount"]).select("day", F.col("after.amount").alias("amount"))
     out = trailing(orders, "day", as_of, REPORT_WINDOWS, [], sums={"order_amount": F.col("amount")},
                    counts={"order_count": F.lit(True)}, keep_empty=True)
     return out.select(F.col("window_days").cast("int"), "order_count",
@@ -254,7 +254,7 @@ def trans_order_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     A side with nothing in a window gives NULL for both of its columns.
     """
     ev = lc.reached_many(spark, root, {"pickup": (lc.PAID, lc.PICKED_UP),
-                                       "dispatch": (lc.AWAITING_DISPATCH, lc.DISPATCHED)})
+                                       "dispatch": (lc.AWAITING_DISPATCH, lc.DISPATCHED)}, ["amount"])
     is_p, is_d = F.col("stage") == "pickup", F.col("stage") == "dispatch"
     amt = F.col("after.amount")
     out = trailing(ev, "day", as_of, REPORT_WINDOWS, [],
@@ -290,7 +290,7 @@ def _order_side(orders: DataFrame, as_of, key: str) -> DataFrame:
 
 def city_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Orders, trips and per-trip averages per city for 1/7/30 days."""
-    orders = lc.placed(spark, root).select(
+    orders = lc.placed(spark, root, ["amount", "sender_city_id"]).select(
         "day", F.col("after.amount").alias("amount"),
         F.col("after.sender_city_id").try_cast("bigint").alias("city_id"))
     hubs = (lc.live_organs(spark, root).where(F.col("org_level") == lc.HUB_LEVEL)
@@ -305,7 +305,7 @@ def city_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DAT
 
 def org_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Orders, trips and per-trip averages per organisation for 1/7/30 days."""
-    orders = lc.placed(spark, root).select(
+    orders = lc.placed(spark, root, ["amount", "sender_district_id"]).select(
         "day", F.col("after.amount").alias("amount"), F.col("after.sender_district_id").alias("district"))
     orders = lc.attach_station(orders, spark, root, "district")
     trips = lc.finished_trips(spark, root).withColumnRenamed("start_org_id", "org_id")
@@ -373,7 +373,7 @@ def truck_type_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_R
 
 def express_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Network-wide deliveries and sorts for 1/7/30 days."""
-    deliv = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED).select("day")
+    deliv = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED, ["amount"]).select("day")
     d = trailing(deliv, "day", as_of, REPORT_WINDOWS, [], counts={"deliver_count": F.lit(True)},
                  keep_empty=True)
     s = trailing(lc.sorted_scans(spark, root), "sort_day", as_of, REPORT_WINDOWS, [],
@@ -388,9 +388,10 @@ def _express(spark: SparkSession, root: str, as_of: dt.date, level: str) -> Data
     trailing aggregates are combined per key with one drill-across.
     """
     key = f"{level}_id"
-    ev = lc.reached_many(spark, root, {"pickup": (lc.PAID, lc.PICKED_UP),
-                                       "deliver": (lc.TRANSFERRED, lc.DELIVERED)})
     field = "district" if level == "org" else level
+    ev = lc.reached_many(spark, root, {"pickup": (lc.PAID, lc.PICKED_UP),
+                                       "deliver": (lc.TRANSFERRED, lc.DELIVERED)},
+                         ["amount", f"sender_{field}_id", f"receiver_{field}_id"])
     is_p = F.col("stage") == "pickup"
     ev = ev.select("day", "stage", F.col("after.amount").alias("amount"),
                    F.when(is_p, F.col(f"after.sender_{field}_id"))
@@ -432,7 +433,7 @@ def express_org_report(spark, root, as_of: dt.date = DEFAULT_RUN_DATE):
 
 def org_delivered_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Trailing 7/30-day deliveries per receiver station."""
-    ev = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED).select(
+    ev = lc.reached(spark, root, lc.TRANSFERRED, lc.DELIVERED, ["receiver_district_id"]).select(
         "day", F.col("after.receiver_district_id").alias("district"))
     ev = lc.attach_station(ev, spark, root, "district")
     out = trailing(ev, "day", as_of, LONG_WINDOWS, ["org_id"], counts={"deliver_count": F.lit(True)},
@@ -452,7 +453,7 @@ def org_sort_nd(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DAT
 
 def transfer_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Waybills through transfer and their amount, from the first day up to the run date."""
-    ev = lc.reached(spark, root, lc.DISPATCHED, lc.TRANSFERRED).where(F.col("day") <= F.lit(as_of))
+    ev = lc.reached(spark, root, lc.DISPATCHED, lc.TRANSFERRED, ["amount"]).where(F.col("day") <= F.lit(as_of))
     return ev.agg(F.lit(as_of).alias("as_of_day"), F.count(F.lit(1)).alias("transfer_count_td"),
                   _dec(F.coalesce(F.sum("after.amount"), F.lit(0))).alias("transfer_amount_td"))
 
