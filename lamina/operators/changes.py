@@ -39,6 +39,14 @@ def op_rank(order: Sequence[str]) -> Column:
     return expr
 
 
+def _image(fields: Sequence[str] | None) -> Column:
+    """The after image, or only ``fields`` of it, so unused nested columns are
+    pruned from the scan and never shuffled."""
+    if fields is None:
+        return F.col("after")
+    return F.struct(*[F.col(f"after.{f}").alias(f) for f in fields])
+
+
 def winning_records(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str = "id") -> DataFrame:
     """The winning envelope row per key (same ordering as ``latest_state``).
 
@@ -58,20 +66,20 @@ def winning_records(changes: DataFrame, tie_breaks: Sequence[Column], id_field:
 
 
 def latest_state(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str = "id",
-                 key_name: str = "key") -> DataFrame:
+                 key_name: str = "key", fields: Sequence[str] | None = None) -> DataFrame:
     """Winning record per key: greatest ts, then ``tie_breaks``, then the record.
 
-    Returns ``key_name``, ``op``, ``after``, ``ts`` and ``deleted`` for every
-    key, tombstones included, so that a caller can keep deleted keys from
-    being revived by late records. Exact replays cannot change the winner, so
-    no de-duplication shuffle is needed first.
+    Returns ``key_name``, ``op``, ``after`` (only ``fields`` of it when
+    given), ``ts`` and ``deleted`` for every key, tombstones included, so that
+    a caller can keep deleted keys from being revived by late records. Exact
+    replays cannot change the winner, so no de-duplication shuffle is needed
+    first, and only the compared and returned fields are read and shuffled.
     """
     order = F.struct(
         F.col("ts").alias("ts"),
         *[t.alias(f"t{i}") for i, t in enumerate(tie_breaks)],
         F.col("op").alias("op"),
-        F.col("after").alias("after"),
-        F.col("before").alias("before"),
+        _image(fields).alias("after"),
     )
     won = (changes.where(record_key(id_field).isNotNull())
            .groupBy(record_key(id_field).alias(key_name))
@@ -86,9 +94,9 @@ def latest_state(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str
 
 
 def live_state(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str = "id",
-               key_name: str = "key") -> DataFrame:
+               key_name: str = "key", fields: Sequence[str] | None = None) -> DataFrame:
     """Current images of keys whose winning record is not a delete."""
-    return latest_state(changes, tie_breaks, id_field, key_name).where(~F.col("deleted"))
+    return latest_state(changes, tie_breaks, id_field, key_name, fields).where(~F.col("deleted"))
 
 
 def delete_first_then_status() -> list[Column]:
@@ -115,14 +123,6 @@ def first_transition(changes: DataFrame, before_status: str | None, after_status
     return _earliest(changes.where(cond), key_name)
 
 
-def _image(fields: Sequence[str] | None) -> Column:
-    """The after image, or only ``fields`` of it, so unused nested columns are
-    pruned from the scan and never shuffled."""
-    if fields is None:
-        return F.col("after")
-    return F.struct(*[F.col(f"after.{f}").alias(f) for f in fields])
-
-
 def first_transitions(changes: DataFrame, stages: dict[str, tuple[str, str]],
                       key_name: str = "waybill_id", fields: Sequence[str] | None = None) -> DataFrame:
     """Earliest record per (stage, key) for several status moves in one pass.

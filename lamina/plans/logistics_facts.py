@@ -73,7 +73,9 @@ def land_changes(landed: DataFrame, target: str, quarantine: str) -> None:
 def waybill_current(spark: SparkSession, root: str) -> DataFrame:
     """Current image of every live waybill from the whole change log."""
     state = live_state(lc.waybill_changes(spark, root), delete_first_then_status(),
-                       key_name="waybill_id")
+                       key_name="waybill_id",
+                       fields=["order_no", "status", "user_id", "sender_district_id", "receiver_district_id",
+                               "cargo_num", "amount", "create_time", "update_time"])
     a = "after."
     return state.select(
         "waybill_id",
@@ -126,12 +128,16 @@ def org_ancestry(spark: SparkSession, root: str, max_depth: int = 6) -> DataFram
 
 # ---------------------------------------------------------------- waybill facts
 
+# Fields of the stage record carried into the waybill facts.
+FACT_FIELDS = ["order_no", "sender_district_id", "receiver_district_id", "sender_name", "receiver_name", "amount"]
+
+
 def _stage_events(spark: SparkSession, root: str, stage: str) -> DataFrame:
     changes = lc.waybill_changes(spark, root)
     if stage == "cancel":
-        return first_entry(changes, lc.CANCELLED)
+        return first_entry(changes, lc.CANCELLED, fields=FACT_FIELDS)
     before, after = STAGES[stage]
-    return first_transition(changes, before, after)
+    return first_transition(changes, before, after, fields=FACT_FIELDS)
 
 
 def waybill_stage_lines(spark: SparkSession, root: str, stage: str) -> DataFrame:
@@ -204,8 +210,8 @@ def waybill_process_snapshot(spark: SparkSession, root: str,
     cutoff = lc.end_of_local_day_millis(as_of)
     changes = lc.waybill_changes(spark, root).where(F.col("ts") < F.lit(cutoff))
     ties = delete_first_then_status()
-    order = F.struct(F.col("ts"), *[t.alias(f"t{i}") for i, t in enumerate(ties)],
-                     F.col("op"), F.col("after"))
+    order = F.struct(F.col("ts"), *[t.alias(f"t{i}") for i, t in enumerate(ties)], F.col("op"),
+                     F.struct(F.col("after.status").alias("status"), F.col("after.amount").alias("amount")).alias("after"))
     closing = F.col("after.status").isin(lc.SIGNED, lc.CANCELLED)
     per = (changes.where(record_key().isNotNull())
            .groupBy(record_key().alias("waybill_id"))

@@ -31,7 +31,9 @@ def member_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def member_current(spark: SparkSession, root: str) -> DataFrame:
     """Current profile of every member (deletes remove, late records never win)."""
-    state = live_state(member_changes(spark, root), delete_then_update_create_read(), key_name="member_id")
+    cols = ("login_name", "nick_name", "real_name", "phone_num", "email", "user_level", "gender")
+    state = live_state(member_changes(spark, root), delete_then_update_create_read(), key_name="member_id",
+                       fields=cols)
     a = "after."
     return state.select(
         "member_id", *[F.col(a + c).alias(c) for c in
@@ -53,7 +55,8 @@ def member_first_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def member_masked_dim(spark: SparkSession, root: str) -> DataFrame:
     """Current members with masked name, phone and e-mail."""
-    state = live_state(member_changes(spark, root), delete_then_update_create_read(), key_name="member_id")
+    state = live_state(member_changes(spark, root), delete_then_update_create_read(), key_name="member_id",
+                       fields=["real_name", "phone_num", "email", "user_level", "gender", "birthday"])
     a = "after."
     return state.select(
         "member_id",
