@@ -35,14 +35,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("j", F.from_json("log", LOG, {"mode": "PERMISSIVE"}))
 
 
-def page_views_from(lines: DataFrame, landing_days: bool = False) -> DataFrame:
+def page_views_from(lines: DataFrame, landing_days: bool = False, distinct_lines: bool = True) -> DataFrame:
     """Typed page views from raw (log, dt) rows; identical lines count once.
 
     With ``landing_days`` each view also carries the set of days its line
-    landed on (a replayed line can land on several).
+    landed on (a replayed line can land on several). ``distinct_lines=False``
+    skips the de-duplication shuffle of raw lines; use it only where exact
+    repeats cannot change the result (minima, maxima, distinct counts).
     """
-    extra = [F.collect_set("dt").alias("landing_days")] if landing_days else []
-    distinct = lines.groupBy("log").agg(F.min("dt").alias("dt"), *extra)
+    if distinct_lines:
+        extra = [F.collect_set("dt").alias("landing_days")] if landing_days else []
+        distinct = lines.groupBy("log").agg(F.min("dt").alias("dt"), *extra)
+    else:
+        distinct = lines
     parsed = parse_lines(distinct).where(F.col("j.page.page_id").isNotNull())
     c, p = "j.common.", "j.page."
     return parsed.select(
@@ -62,9 +67,13 @@ def page_views_from(lines: DataFrame, landing_days: bool = False) -> DataFrame:
     )
 
 
-def page_views(spark: SparkSession, root: str) -> DataFrame:
-    """Page views of the app log, with the raw line kept for tie-breaks."""
-    return page_views_from(read_table(spark, root, "app_log"))
+def page_views(spark: SparkSession, root: str, distinct_lines: bool = True) -> DataFrame:
+    """Page views of the app log, with the raw line kept for tie-breaks.
+
+    ``distinct_lines=False`` is for queries that repeats cannot change; it
+    avoids shuffling every raw line of the largest table.
+    """
+    return page_views_from(read_table(spark, root, "app_log"), distinct_lines=distinct_lines)
 
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -251,7 +251,7 @@ def user_action_funnel(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     users; each stage is a conditional distinct count over one tagged union,
     so the five stages share one aggregation.
     """
-    v = applog.page_views(spark, root).where(F.col("view_day") == F.lit(as_of))
+    v = applog.page_views(spark, root, distinct_lines=False).where(F.col("view_day") == F.lit(as_of))
     pages = v.select(
         F.when(F.col("page_id") == "home", F.lit("home"))
         .when(F.col("page_id") == "good_detail", F.lit("detail"))
@@ -329,7 +329,7 @@ def brand_top_three_skus(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
 
 def login_facts(spark: SparkSession, root: str) -> DataFrame:
     """One login per session with its device context."""
-    return applog.logins(applog.page_views(spark, root)).select(
+    return applog.logins(applog.page_views(spark, root, distinct_lines=False)).select(
         "session_id", "user_id", "login_time", "login_day", "mid", "channel", "province_id",
         "version", "model", "brand", "os")
 
@@ -342,7 +342,8 @@ def register_facts(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("register_time", iso_to_instant(F.col("ct")))
             .withColumn("register_day", local_day_of_instant(F.col("register_time"))))
     cols = ["channel", "province_id", "version", "model", "brand", "os", "mid"]
-    views = (applog.page_views(spark, root).where((F.col("page_id") == "register") & F.col("user_id").isNotNull()))
+    views = (applog.page_views(spark, root, distinct_lines=False)
+             .where((F.col("page_id") == "register") & F.col("user_id").isNotNull()))
     first = applog.first_view(views, ["user_id"], cols).select(
         F.col("user_id").alias("uid_text"), *[F.col(f"f.{c}").alias(c) for c in cols])
     return (regs.join(first, F.col("user_id").cast("string") == F.col("uid_text"), "left")
@@ -398,7 +399,8 @@ def page_path_edges(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN
 
 
 def _login_days(spark: SparkSession, root: str) -> DataFrame:
-    return applog.logins(applog.page_views(spark, root)).select("user_id", "login_day")
+    """Login days per member; a login is a minimum, so repeated lines cannot change it."""
+    return applog.logins(applog.page_views(spark, root, distinct_lines=False)).select("user_id", "login_day")
 
 
 def user_login_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

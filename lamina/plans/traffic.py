@@ -167,7 +167,7 @@ def daily_page_summary(views: DataFrame) -> DataFrame:
 
 def visitor_bounce(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per page over the last seven days: share of its visitors who saw no other page."""
-    v = applog.page_views(spark, root).where(in_window(F.col("view_day"), as_of, 7))
+    v = applog.page_views(spark, root, distinct_lines=False).where(in_window(F.col("view_day"), as_of, 7))
     per_mid = v.groupBy("mid").agg((F.min("page_id") == F.max("page_id")).alias("single"))
     pages = v.select("page_id", "mid").distinct().join(per_mid, "mid")
     return (pages.groupBy("page_id")
