@@ -76,13 +76,30 @@ def page_views(spark: SparkSession, root: str, distinct_lines: bool = True) -> D
     return page_views_from(read_table(spark, root, "app_log"), distinct_lines=distinct_lines)
 
 
-def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that do not parse as a JSON object, with their landing day."""
-    return (parse_lines(read_table(spark, root, "app_log"))
-            .where(F.col("j").isNull() | F.col("j").eqNullSafe(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in LOG.fields])))
+# The document schema plus a column that receives the raw text of a line the
+# parser cannot read; a line that is valid JSON without a page view leaves it NULL.
+CHECKED_LOG = T.StructType(LOG.fields + [T.StructField("_corrupt", S)])
+
+
+def malformed_from(lines: DataFrame) -> DataFrame:
+    """Lines that do not parse as a JSON document, with their landing day."""
+    j = F.from_json("log", CHECKED_LOG, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return (lines.withColumn("_j", j).where(F.col("_j._corrupt").isNotNull())
             .select("log", F.col("dt").alias("landing_day")))
 
 
+def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return malformed_from(read_table(spark, root, "app_log"))
+
+
+def land_page_views(lines: DataFrame, target: str, quarantine: str) -> None:
+    """Write page views by view day, replacing only the days present (never
+    appending), and set malformed lines aside by landing day."""
+    from lamina.sources.writers import write_partitions
+    write_partitions(page_views_from(lines).select(*VIEW_COLUMNS), target, "view_day")
+    write_partitions(malformed_from(lines), quarantine, "landing_day")
+
+
 VIEW_COLUMNS = ["province_id", "brand", "channel", "is_new", "model", "mid", "os", "user_id",
                 "version", "session_id", "page_id", "last_page_id", "item", "item_type",
                 "from_pos_id", "from_pos_seq", "refer_id", "during_time", "view_time", "view_day"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.plans.applog import LOG
+from lamina.plans.applog import LOG, malformed_from
 from lamina.functions import local_day_of_millis
 from lamina.session import scratch_path
 from lamina.sources.tables import APP_LOG_SCHEMA, table_path
@@ -33,7 +33,7 @@ def run_page_view_stream(spark: SparkSession, path: str, work: str,
                          F.col("j.page.page_id").alias("page_id"), F.col("j.common.mid").alias("mid"),
                          F.sha2(F.col("log"), 256).alias("line_fp")))
         views.write.mode("overwrite").parquet(f"{work}/views/batch={batch_id}")
-        bad = parsed.where(F.col("j").isNull() | F.col("j.ts").isNull()).select("log", "dt")
+        bad = malformed_from(batch)
         bad.write.mode("overwrite").parquet(f"{work}/malformed/batch={batch_id}")
 
     (lines.writeStream.foreachBatch(store).option("checkpointLocation", f"{work}/checkpoint")

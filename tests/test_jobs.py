@@ -165,3 +165,33 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
     assert commits.where("batch = 1").count() == 1
     state = {r["k"]: r["v"] for r in table.read().collect()}
     assert len(state) == 100 and state[5] == 9 and state[6] == 0
+
+
+def test_page_view_landing_sets_malformed_lines_aside(spark, workdir):
+    from lamina.plans.applog import land_page_views, page_views
+    # Made-up app-log lines for the test: one good view, a truncated line, a
+    # non-object, a document without a page, and a repeat of the good line.
+    good = '{"common":{"mid":"m1","sid":"s1"},"page":{"page_id":"home"},"ts":1712966400000}'
+    lines = spark.createDataFrame(
+        [(good, "2024-04-13"), ('{"common":{"mid":"m1"},"page":{"pa', "2024-04-13"), ("[1,2]", "2024-04-14"),
+         ('{"common":{"mid":"m2"},"start":{"entry":"icon"},"ts":1}', "2024-04-14"), (good, "2024-04-14")],
+        "log string, dt string")
+    target, quarantine = os.path.join(workdir, "views"), os.path.join(workdir, "bad")
+    land_page_views(lines, target, quarantine)
+    land_page_views(lines, target, quarantine)  # re-landing replaces, never appends
+    views = spark.read.parquet(target)
+    assert views.count() == 1 and views.first()["page_id"] == "home"
+    bad = sorted((r["log"], str(r["landing_day"])) for r in spark.read.parquet(quarantine).collect())
+    assert bad == [('[1,2]', "2024-04-14"), ('{"common":{"mid":"m1"},"page":{"pa', "2024-04-13")]
+
+
+def test_change_landing_is_repeatable_and_quarantines(spark, workdir):
+    from lamina.plans.logistics_facts import land_changes, waybill_change_landing
+    landed = waybill_change_landing(spark, data_dir("odd"))
+    target, quarantine = os.path.join(workdir, "changes"), os.path.join(workdir, "bad")
+    land_changes(landed, target, quarantine)
+    land_changes(landed, target, quarantine)
+    assert spark.read.parquet(target).count() == landed.where("valid").count()
+    bad = landed.where("not valid").count()
+    if bad:
+        assert spark.read.parquet(quarantine).count() == bad
