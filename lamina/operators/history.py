@@ -28,3 +28,26 @@ def milestone_backfill(snapshot: DataFrame, status_col: str, ordered: Sequence[s
     reached = list(ordered[list(ordered).index(stage):])
     return (snapshot.where(F.col(status_col).isin(reached) & ~F.col(status_col).isin(list(excluded)))
             .withColumn("event_time", time_col))
+
+
+def merge_accumulating(spark, path: str, changed: DataFrame, key: str, end_col: str,
+                       staging: str, open_end: dt.date = OPEN_END) -> None:
+    """Daily merge of an accumulating snapshot stored by ``end_col`` partitions.
+
+    ``changed`` holds the recomputed rows of every key touched today. Each
+    touched partition (the open one and every end day a changed row lands
+    in) is rebuilt from its current rows minus the changed keys plus the
+    changed rows that belong to it, so finished rows leave the open
+    partition, late rows join their day without dropping its other rows, and
+    re-running a day changes nothing. The rebuilt partitions are written to
+    ``staging`` first, because a table cannot be overwritten while it is read.
+    """
+    from lamina.sources.writers import write_partitions
+    days = {r[0] for r in changed.select(end_col).distinct().collect()} | {open_end}
+    try:
+        current = spark.read.parquet(path).where(F.col(end_col).isin(list(days)))
+        rebuilt = current.join(changed.select(key), key, "left_anti").unionByName(changed.select(current.columns))
+    except Exception:  # first load: nothing stored yet
+        rebuilt = changed
+    rebuilt.write.mode("overwrite").parquet(staging)
+    write_partitions(spark.read.parquet(staging), path, end_col)

@@ -205,7 +205,10 @@ def waybill_process_snapshot(spark: SparkSession, root: str,
 
     One grouped pass over the change log yields the current image, the
     insert day and the first day the waybill closed (signed or cancelled);
-    open rows carry ``end_day = 9999-12-31``.
+    open rows carry ``end_day = 9999-12-31``. The daily job recomputes the
+    rows of waybills changed that day and stores them with
+    ``operators.history.merge_accumulating`` keyed by ``cargo_id`` on
+    ``end_day``.
     """
     cutoff = lc.end_of_local_day_millis(as_of)
     changes = lc.waybill_changes(spark, root).where(F.col("ts") < F.lit(cutoff))
@@ -232,19 +235,6 @@ def waybill_process_snapshot(spark: SparkSession, root: str,
             ))
 
 
-def merge_process_snapshot(open_rows: DataFrame, today: DataFrame) -> DataFrame:
-    """Daily merge of an accumulating snapshot.
-
-    ``open_rows`` is yesterday's open partition (end_day 9999-12-31) and
-    ``today`` the recomputed rows of cargo lines touched today. Today's rows
-    replace open rows with the same cargo id; rows whose end_day is set leave
-    the open partition and are written to their end-day partition by
-    ``write_partitions(..., 'end_day')``.
-    """
-    untouched = open_rows.join(today.select("cargo_id"), "cargo_id", "left_anti")
-    return untouched.unionByName(today)
-
-
 # ---------------------------------------------------------------- trips and depots
 
 def trip_finish_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,11 @@ def ratio(num: Column, den: Column, scale: int = 2, out: str = "decimal(16,2)")
 
 def order_headers(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of each order header (greatest operate_time, NULL lowest)."""
-    raw = read_table(spark, root, "trade_orders")
+    return order_headers_from(read_table(spark, root, "trade_orders"))
+
+
+def order_headers_from(raw: DataFrame) -> DataFrame:
+    """Latest version of each order header among the given landed rows."""
     h = latest_version(raw, "id", [F.col("operate_time"), F.col("ds")])
     return (h.withColumn("order_time", utc_wall_clock_to_instant(F.col("create_time")))
             .withColumn("pay_time", utc_wall_clock_to_instant(F.col("callback_time")))
@@ -92,7 +96,11 @@ def paid_line_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_flow_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Accumulating snapshot per order; unfinished orders sit in 9999-12-31."""
-    h = order_headers(spark, root)
+    return trade_flow_rows(order_headers(spark, root))
+
+
+def trade_flow_rows(h: DataFrame) -> DataFrame:
+    """Snapshot rows of the given (latest) order headers."""
     paid = F.col("payment_status") == PAYMENT_OK
     finished = F.col("order_status") == ORDER_FINISHED
     pay_time = F.when(paid, F.col("pay_time"))

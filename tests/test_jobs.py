@@ -168,7 +168,7 @@ def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
 
 
 def test_page_view_landing_sets_malformed_lines_aside(spark, workdir):
-    from lamina.plans.applog import land_page_views, page_views
+    from lamina.plans.applog import land_page_views
     # Made-up app-log lines for the test: one good view, a truncated line, a
     # non-object, a document without a page, and a repeat of the good line.
     good = '{"common":{"mid":"m1","sid":"s1"},"page":{"page_id":"home"},"ts":1712966400000}'
@@ -195,3 +195,23 @@ def test_change_landing_is_repeatable_and_quarantines(spark, workdir):
     bad = landed.where("not valid").count()
     if bad:
         assert spark.read.parquet(quarantine).count() == bad
+
+
+def test_accumulating_snapshot_daily_merge_equals_full(spark, workdir):
+    """Replaying the daily merge of the order-flow snapshot over every landing
+    day, then reading all partitions, gives the snapshot computed at once."""
+    from lamina.operators.history import merge_accumulating
+    root = data_dir("sf0.001")
+    raw = spark.read.parquet(os.path.join(root, "trade_orders.parquet"))
+    days = sorted(r[0] for r in raw.select("ds").distinct().collect())
+    path = os.path.join(workdir, "flow")
+    for i, day in enumerate(days):
+        landed = raw.where(F.col("ds") <= day)
+        touched = raw.where(F.col("ds") == day).select("id").distinct()
+        changed = retail.trade_flow_rows(retail.order_headers_from(landed.join(touched, "id", "left_semi")))
+        merge_accumulating(spark, path, changed, "order_id", "partition_day", os.path.join(workdir, f"stage{i}"))
+        if i == len(days) // 2:  # a re-run of the same day changes nothing
+            merge_accumulating(spark, path, changed, "order_id", "partition_day", os.path.join(workdir, f"again{i}"))
+    got = spark.read.parquet(path)
+    want = retail.trade_flow_snapshot(spark, root)
+    assert rows(got, want.columns) == rows(want)
