@@ -43,7 +43,18 @@ def member_current(spark: SparkSession, root: str) -> DataFrame:
 
 def member_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Each member's earliest known image (ties: r before c before u)."""
-    first = (member_changes(spark, root).where(F.col("after.id").isNotNull())
+    return first_images(member_changes(spark, root))
+
+
+def load_first_seen(table, changes: DataFrame) -> int:
+    """Insert the first images of members not yet in ``table`` (a ``VersionedTable``);
+    rows already there are never replaced."""
+    return table.insert_missing(first_images(changes), ["member_id"])
+
+
+def first_images(changes: DataFrame) -> DataFrame:
+    """Earliest after image per member among ``changes``."""
+    first = (changes.where(F.col("after.id").isNotNull())
              .groupBy(F.col("after.id").alias("member_id"))
              .agg(F.min(F.struct(F.col("ts"), op_rank(("r", "c", "u")).alias("_r"),
                                  F.col("op"), F.col("after"))).alias("w")))

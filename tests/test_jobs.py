@@ -215,3 +215,16 @@ def test_accumulating_snapshot_daily_merge_equals_full(spark, workdir):
     got = spark.read.parquet(path)
     want = retail.trade_flow_snapshot(spark, root)
     assert rows(got, want.columns) == rows(want)
+
+
+def test_first_seen_loads_keep_existing_rows(spark, workdir):
+    from lamina.plans.members import load_first_seen, member_first_seen
+    root = data_dir("sf0.001")
+    log = spark.read.parquet(os.path.join(root, "member_log.parquet"))
+    want = member_first_seen(spark, root)
+    table = VersionedTable(spark, os.path.join(workdir, "first"), want.schema)
+    cut = log.agg(F.percentile_approx("ts", 0.5)).first()[0]
+    load_first_seen(table, log.where(F.col("ts") <= cut))
+    load_first_seen(table, log.where(F.col("ts") > cut))
+    load_first_seen(table, log.where(F.col("ts") > cut))
+    assert rows(table.read(), want.columns) == rows(want)
