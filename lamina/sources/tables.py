@@ -87,7 +87,7 @@ DIMENSION_ROW_BOUNDS = {
     "regions": 200_000,
     "organs": 200_000,
     "code_book": 100_000,
-    "skus": 2_000_000,
+    "skus": 500_000,
 }
 
 

@@ -228,3 +228,32 @@ def test_first_seen_loads_keep_existing_rows(spark, workdir):
     load_first_seen(table, log.where(F.col("ts") > cut))
     load_first_seen(table, log.where(F.col("ts") > cut))
     assert rows(table.read(), want.columns) == rows(want)
+
+
+def test_text_readers_handle_bom_quotes_newlines_and_empty_fields(spark, workdir):
+    from pyspark.sql import types as T
+
+    from lamina.sources.tables import read_csv, read_tsv
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("note", T.StringType())])
+    csv_path = os.path.join(workdir, "a.csv")
+    # Made-up rows for the test: a UTF-8 BOM, a doubled quote and a quoted line break.
+    with open(csv_path, "w", encoding="utf-8") as f:
+        f.write('﻿id,name,note\n1,"Ann ""A"" Lee","two\nlines"\n2,Bo,\n')
+    got = sorted(tuple(r) for r in read_csv(spark, csv_path, schema).collect())
+    assert got == [(1, 'Ann "A" Lee', "two\nlines"), (2, "Bo", None)]
+    tsv_path = os.path.join(workdir, "b.tsv")
+    with open(tsv_path, "w", encoding="utf-8") as f:
+        f.write("1\tAnn\t\n2\t\tx y\n")
+    got = sorted(tuple(r) for r in read_tsv(spark, tsv_path, schema).collect())
+    assert got == [(1, "Ann", None), (2, None, "x y")]
+
+
+def test_fact_partitions_are_replaced_not_appended(spark, workdir):
+    from lamina.plans.logistics_facts import waybill_order_lines
+    from lamina.sources.writers import write_partitions
+    facts = waybill_order_lines(spark, data_dir("sf0.001"))
+    path = os.path.join(workdir, "facts")
+    write_partitions(facts, path, "event_day")
+    write_partitions(facts.where(F.col("event_day") == F.lit(dt.date(2024, 3, 2))), path, "event_day")
+    assert spark.read.parquet(path).count() == facts.count()
