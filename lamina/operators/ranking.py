@@ -60,3 +60,22 @@ def lead_across_days(df: DataFrame, keys: Sequence[str], day_col: str, order: Se
         out = out.withColumn(f"{prefix}{v}", F.when(F.col("_has_next"), F.col(f"_{prefix}{v}"))
                              .otherwise(F.col(f"_next_first._v_{v}")))
     return out.drop("_has_next", "_next_first", *[f"_{prefix}{v}" for v in values])
+
+
+def number_rows(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
+                name: str = "n") -> DataFrame:
+    """Position (1, 2, ...) of each row within ``keys`` under ``order``, computed per bucket.
+
+    ``bucket`` must be a coarse, order-preserving function of the ordering
+    (a minute or a day of the timestamp). Rows are numbered within (keys,
+    bucket) and shifted by the number of rows in earlier buckets of the same
+    key, taken from a running sum over a table with one row per (keys,
+    bucket). A key with a large share of all rows is thus numbered by many
+    tasks instead of one.
+    """
+    w_in = Window.partitionBy(*keys, bucket).orderBy(*order)
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_c"))
+    w_before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(w_before), F.lit(0))).drop("_c")
+    return (df.withColumn("_r", F.row_number().over(w_in)).join(offsets, [*keys, bucket])
+            .withColumn(name, F.col("_r") + F.col("_off")).drop("_r", "_off"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lamina.config import DEFAULT_RUN_DATE, OPEN_END, REPORT_WINDOWS
 from lamina.functions import iso_to_instant, local_day_of_instant, utc_wall_clock_to_instant
 from lamina.operators.picking import latest_version
-from lamina.operators.ranking import lead_across_days, rank_desc, top_k
+from lamina.operators.ranking import lead_across_days, number_rows, rank_desc, top_k
 from lamina.operators.windows import in_window, trailing, trailing_members, window_start
 from lamina.plans import applog
 from lamina.plans.members import member_changes, members_registered
@@ -394,15 +394,20 @@ def channel_traffic_report(spark: SparkSession, root: str, as_of: dt.date = DEFA
 
 
 def page_path_edges(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Step-numbered page-to-page edges within sessions on the run date."""
-    v = applog.page_views(spark, root).where(F.col("view_day") == F.lit(as_of))
-    w = Window.partitionBy("session_id").orderBy("view_time", "line")
-    steps = (v.withColumn("n", F.row_number().over(w))
-             .withColumn("next_page", F.lead("page_id").over(w)))
+    """Step-numbered page-to-page edges within sessions on the run date.
+
+    Steps and next pages are computed per (session, minute) and stitched
+    across minutes, so one very long session is not ordered in one task.
+    """
+    v = (applog.page_views(spark, root).where(F.col("view_day") == F.lit(as_of))
+         .withColumn("minute", F.floor(F.col("ts") / 60000)))
+    order = ["ts", "line"]
+    steps = lead_across_days(number_rows(v, ["session_id"], "minute", order), ["session_id"], "minute",
+                             order, ["page_id"])
     edges = steps.select(
         F.concat(F.lit("step-"), F.col("n"), F.lit(":"), F.col("page_id")).alias("source"),
-        F.when(F.col("next_page").isNull(), F.lit("null"))
-        .otherwise(F.concat(F.lit("step-"), F.col("n") + 1, F.lit(":"), F.col("next_page"))).alias("target"))
+        F.when(F.col("next_page_id").isNull(), F.lit("null"))
+        .otherwise(F.concat(F.lit("step-"), F.col("n") + 1, F.lit(":"), F.col("next_page_id"))).alias("target"))
     return edges.groupBy("source", "target").agg(F.count(F.lit(1)).alias("path_count"))
 
 

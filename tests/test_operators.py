@@ -160,3 +160,15 @@ def test_lead_across_days_links_the_next_active_day(spark):
                                "sid string, day date, ts int, page string")
     got = lead_across_days(df, ["sid"], "day", ["ts"], ["page"]).select("sid", "ts", "next_page")
     assert sorted(tuple(r) for r in got.collect()) == [("s", 1, "b"), ("s", 2, "c"), ("s", 9, None), ("t", 5, None)]
+
+
+def test_number_rows_across_buckets_matches_one_window(spark):
+    from pyspark.sql import Window
+
+    from lamina.operators.ranking import number_rows
+    random.seed(3)
+    data = [("s%d" % (i % 3), random.randint(0, 500), "x%d" % i) for i in range(200)]
+    df = spark.createDataFrame(data, "k string, ts int, line string").withColumn("b", F.floor(F.col("ts") / 60))
+    got = number_rows(df, ["k"], "b", ["ts", "line"]).select("k", "line", "n")
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("k").orderBy("ts", "line"))).select("k", "line", "n")
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
