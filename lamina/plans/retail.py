@@ -564,3 +564,38 @@ def page_visitor_views_1d(spark: SparkSession, root: str) -> DataFrame:
     return (applog.page_views(spark, root).groupBy("view_day", "mid", "page_id")
             .agg(F.count(F.lit(1)).alias("view_count"),
                  F.sum(F.coalesce(F.col("during_time"), F.lit(0))).alias("during_time_sum")))
+
+
+# Age bands of the audience report: upper age (inclusive) and label, in order;
+# older members fall in the last, open band.
+AGE_BANDS = [(18, "0-18"), (25, "19-25"), (35, "26-35"), (45, "36-45")]
+OLDEST_BAND = "46+"
+
+
+def audience_visit_stats(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE,
+                         days: int = 30) -> DataFrame:
+    """Page views of members over the last ``days`` days by age band and gender.
+
+    Members are their current images (deletes removed); age is whole years
+    from the birthday to the run date. Views whose user id is not a current
+    member are dropped. The share of all visits divides by a one-row grand
+    total, broadcast to every task.
+    """
+    from lamina.operators.aggregates import share
+    from lamina.operators.changes import delete_then_update_create_read, live_state
+    from lamina.operators.cleaning import classify
+    from lamina.functions import epoch_days_to_date
+    state = live_state(member_changes(spark, root), delete_then_update_create_read(), key_name="member_id",
+                       fields=["birthday", "gender"])
+    age = F.floor(F.months_between(F.lit(as_of), epoch_days_to_date(F.col("after.birthday"))) / 12)
+    members = state.select(
+        F.col("member_id").cast("string").alias("user_id"),
+        classify([(age <= hi, label) for hi, label in AGE_BANDS], OLDEST_BAND).alias("age_band"),
+        F.col("after.gender").alias("gender"))
+    views = (applog.page_views(spark, root).where(in_window(F.col("view_day"), as_of, days))
+             .where(F.col("user_id").isNotNull()).select("user_id"))
+    per = (views.join(members, "user_id")
+           .groupBy("age_band", "gender")
+           .agg(F.count(F.lit(1)).alias("visit_count"), F.countDistinct("user_id").alias("visitor_count")))
+    return share(per, "visit_count", [], "visit_share").select(
+        "age_band", "gender", "visit_count", "visitor_count", F.col("visit_share").cast("decimal(10,4)"))
