@@ -257,3 +257,19 @@ def test_fact_partitions_are_replaced_not_appended(spark, workdir):
     write_partitions(facts, path, "event_day")
     write_partitions(facts.where(F.col("event_day") == F.lit(dt.date(2024, 3, 2))), path, "event_day")
     assert spark.read.parquet(path).count() == facts.count()
+
+
+def test_page_summary_reload_changes_nothing(spark, workdir):
+    from pyspark.sql import types as T
+
+    from lamina.plans.applog import page_views_from
+    from lamina.plans.traffic import SUMMARY_SCHEMA, daily_page_summary, upsert_page_summary
+    root = data_dir("odd")
+    views = page_views_from(spark.read.parquet(os.path.join(root, "app_log.parquet")), landing_days=True)
+    table = VersionedTable(spark, os.path.join(workdir, "summary"), T._parse_datatype_string(SUMMARY_SCHEMA))
+    upsert_page_summary(table, views, dt.date(2024, 3, 25), None)
+    first = rows(table.read())
+    upsert_page_summary(table, views, dt.date(2024, 3, 25), None)
+    assert rows(table.read()) == first
+    upsert_page_summary(table, views, dt.date(2024, 3, 1), dt.date(2024, 4, 1))
+    assert rows(table.read()) == rows(daily_page_summary(views).select(table.read().columns))
