@@ -128,13 +128,18 @@ def page_transitions(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RU
 
 def referrer_top20(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE,
                    device: str | None = None, k: int = 20) -> DataFrame:
-    """Per period and page, the top ``k`` referring pages with counts and share."""
+    """Per period and page, the top ``k`` referring pages with counts and share.
+
+    Referred views are counted per day first; only the daily counts are
+    assigned to the overlapping periods.
+    """
     v = applog.page_views(spark, root).where(F.col("last_page_id").isNotNull())
     if device is not None:
         v = v.where(F.col("device") == device)
-    v = assign_periods(v, "view_day", as_of)
-    per = (v.groupBy("period", "page_id", F.col("last_page_id").alias("referrer"))
-           .agg(F.count(F.lit(1)).alias("refer_count")))
+    daily = (v.groupBy("view_day", "page_id", F.col("last_page_id").alias("referrer"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    per = (assign_periods(daily, "view_day", as_of)
+           .groupBy("period", "page_id", "referrer").agg(F.sum("n").alias("refer_count")))
     page_w = Window.partitionBy("period", "page_id")
     ranked = (per.withColumn("total", F.sum("refer_count").over(page_w))
               .withColumn("refer_rank", F.row_number().over(
