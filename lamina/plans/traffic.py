@@ -161,12 +161,23 @@ def user_path_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_page_summary(views: DataFrame) -> DataFrame:
-    """Per (view_day, page, device) and per (view_day, page) for all devices."""
-    v = _device_scopes(views)
-    return (v.groupBy("view_day", "page_id", "scope", "device")
-            .agg(F.count(F.lit(1)).alias("view_count"), F.countDistinct("mid").alias("visitor_count"),
-                 mean_seconds(F.sum("during_time"), F.count("during_time")).alias("avg_stay_seconds"),
-                 F.count_if(F.col("last_page_id").isNull()).alias("entry_count"))
+    """Per (view_day, page, device) and per (view_day, page) for all devices.
+
+    Views are first reduced to one row per (day, page, device, visitor); only
+    those rows are copied into the device and all-devices scopes.
+    """
+    per_visitor = (views.groupBy("view_day", "page_id", "device", "mid")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("during_time").alias("ms"),
+                        F.count("during_time").alias("n_ms"),
+                        F.count_if(F.col("last_page_id").isNull()).alias("entries")))
+    v = _device_scopes(per_visitor)
+    return (v.groupBy("view_day", "page_id", "scope", "device", "mid")
+            .agg(F.sum("n").alias("n"), F.sum("ms").alias("ms"), F.sum("n_ms").alias("n_ms"),
+                 F.sum("entries").alias("entries"))
+            .groupBy("view_day", "page_id", "scope", "device")
+            .agg(F.sum("n").alias("view_count"), F.count("mid").alias("visitor_count"),
+                 mean_seconds(F.sum("ms"), F.sum("n_ms")).alias("avg_stay_seconds"),
+                 F.sum("entries").alias("entry_count"))
             .drop("scope"))
 
 
