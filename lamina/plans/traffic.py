@@ -271,32 +271,35 @@ SUMMARY_SCHEMA = ("view_day date, page_id string, device string, view_count bigi
 DEFAULT_SUMMARY_BATCHES = ((dt.date(2024, 3, 1), dt.date(2024, 4, 1)), (dt.date(2024, 3, 25), None))
 
 
-def upsert_page_summary(table, views: DataFrame, landed_from: dt.date, landed_to: dt.date | None) -> int:
+def upsert_page_summary(spark: SparkSession, path: str, views: DataFrame, landed_from: dt.date,
+                        landed_to: dt.date | None, staging: str) -> None:
     """Recompute the summary for every view day touched by one landing batch and upsert it.
 
     The batch is the views landed on days [landed_from, landed_to] (open
     ended when ``landed_to`` is None, so late landings are included); the
     days they touch are recomputed from all views, so overlapping or
-    repeated batches converge on the same table. Keys match null-safely.
+    repeated batches converge on the same table. Keys match null-safely and
+    only the touched day partitions are rewritten.
     """
+    from lamina.sources.writers import upsert_partitions
     lo, hi = landed_from.isoformat(), landed_to.isoformat() if landed_to else None
     landed = F.exists("landing_days", lambda d: (d >= F.lit(lo)) & (d <= F.lit(hi)) if hi else d >= F.lit(lo))
     touched = views.where(landed).select("view_day").distinct()
     rows = daily_page_summary(views.join(touched, "view_day", "left_semi"))
-    return table.upsert(rows, ["view_day", "page_id", "device"])
+    upsert_partitions(spark, path, rows, ["view_day", "page_id", "device"], "view_day", staging)
+
+
+def read_page_summary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*[f.split()[0] for f in SUMMARY_SCHEMA.split(", ")])
 
 
 def page_summary_upsert(spark: SparkSession, root: str,
                         batches=DEFAULT_SUMMARY_BATCHES) -> DataFrame:
     """Daily page summary maintained by null-safe upserts of overlapping landing batches."""
-    from pyspark.sql import types as T
-
     from lamina.session import scratch_path
     from lamina.sources.tables import read_table
-    from lamina.sources.writers import VersionedTable
     views = applog.page_views_from(read_table(spark, root, "app_log"), landing_days=True)
-    table = VersionedTable(spark, scratch_path(spark, "page_summary"),
-                           T._parse_datatype_string(SUMMARY_SCHEMA))
-    for lo, hi in batches:
-        upsert_page_summary(table, views, lo, hi)
-    return table.read()
+    work = scratch_path(spark, "page_summary")
+    for i, (lo, hi) in enumerate(batches):
+        upsert_page_summary(spark, f"{work}/summary", views, lo, hi, f"{work}/staging-{i}")
+    return read_page_summary(spark, f"{work}/summary")

@@ -260,16 +260,15 @@ def test_fact_partitions_are_replaced_not_appended(spark, workdir):
 
 
 def test_page_summary_reload_changes_nothing(spark, workdir):
-    from pyspark.sql import types as T
-
     from lamina.plans.applog import page_views_from
-    from lamina.plans.traffic import SUMMARY_SCHEMA, daily_page_summary, upsert_page_summary
+    from lamina.plans.traffic import daily_page_summary, read_page_summary, upsert_page_summary
     root = data_dir("odd")
     views = page_views_from(spark.read.parquet(os.path.join(root, "app_log.parquet")), landing_days=True)
-    table = VersionedTable(spark, os.path.join(workdir, "summary"), T._parse_datatype_string(SUMMARY_SCHEMA))
-    upsert_page_summary(table, views, dt.date(2024, 3, 25), None)
-    first = rows(table.read())
-    upsert_page_summary(table, views, dt.date(2024, 3, 25), None)
-    assert rows(table.read()) == first
-    upsert_page_summary(table, views, dt.date(2024, 3, 1), dt.date(2024, 4, 1))
-    assert rows(table.read()) == rows(daily_page_summary(views).select(table.read().columns))
+    path = os.path.join(workdir, "summary")
+    upsert_page_summary(spark, path, views, dt.date(2024, 3, 25), None, os.path.join(workdir, "s1"))
+    first = rows(read_page_summary(spark, path))
+    upsert_page_summary(spark, path, views, dt.date(2024, 3, 25), None, os.path.join(workdir, "s2"))
+    assert rows(read_page_summary(spark, path)) == first
+    upsert_page_summary(spark, path, views, dt.date(2024, 3, 1), dt.date(2024, 4, 1), os.path.join(workdir, "s3"))
+    got = read_page_summary(spark, path)
+    assert rows(got) == rows(daily_page_summary(views).select(got.columns))
\ No newline at end of file
