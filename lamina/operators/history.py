@@ -43,6 +43,7 @@ def merge_accumulating(spark, path: str, changed: DataFrame, key: str, end_col:
     ``staging`` first, because a table cannot be overwritten while it is read.
     """
     from lamina.sources.writers import write_partitions
+    # End days of the changed rows: bounded by the calendar, not by the data.
     days = {r[0] for r in changed.select(end_col).distinct().collect()} | {open_end}
     try:
         current = spark.read.parquet(path).where(F.col(end_col).isin(list(days)))
