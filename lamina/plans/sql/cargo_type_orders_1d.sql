@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT after.id AS wid, min(ts) AS ts, arg_min(after, ts) AS a
+    SELECT after.id AS wid, min(ts) AS ts, arg_min_null(after, ts) AS a
     FROM waybill_log WHERE op = 'c' AND after.id IS NOT NULL GROUP BY 1),
 pairs AS (
     SELECT DISTINCT p.wid, c.cargo_type, p.a.amount AS amount, p.a.sender_district_id AS d, p.a.sender_city_id AS city,

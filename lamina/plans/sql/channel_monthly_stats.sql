@@ -13,8 +13,8 @@ v AS (
            lower(split_part(json_extract_string(log, '$.common.os'), ' ', 1)) AS device,
            DATE '1970-01-01' + CAST(floor((CAST(json_extract(log, '$.ts') AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
     FROM lines WHERE json_extract_string(log, '$.page.page_id') IS NOT NULL),
-se AS (SELECT sid, arg_min(ch, (ts, log)) AS ch, arg_min(mid, (ts, log)) AS mid,
-              CAST(date_trunc('month', arg_min(day, (ts, log))) AS DATE) AS month, sum(coalesce(during_time, 0)) AS ms
+se AS (SELECT sid, arg_min_null(ch, (ts, log)) AS ch, arg_min_null(mid, (ts, log)) AS mid,
+              CAST(date_trunc('month', arg_min_null(day, (ts, log))) AS DATE) AS month, sum(coalesce(during_time, 0)) AS ms
        FROM v GROUP BY sid),
 g AS (SELECT month, ch AS channel, count(*) AS session_count, count(DISTINCT mid) AS visitor_count,
              CAST(sum(ms) AS DECIMAL(24,0)) / 1000 AS total_stay_seconds FROM se GROUP BY 1, 2)

@@ -14,7 +14,7 @@ v AS (
            DATE '1970-01-01' + CAST(floor((CAST(json_extract(log, '$.ts') AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
     FROM lines WHERE json_extract_string(log, '$.page.page_id') IS NOT NULL),
 w AS (SELECT * FROM (VALUES (1), (7), (30)) x(n)),
-sd AS (SELECT day, sid, arg_min(ch, (ts, log)) AS ch, arg_min(mid, (ts, log)) AS mid, count(*) AS pages,
+sd AS (SELECT day, sid, arg_min_null(ch, (ts, log)) AS ch, arg_min_null(mid, (ts, log)) AS mid, count(*) AS pages,
               sum(coalesce(during_time, 0)) AS ms FROM v GROUP BY day, sid)
 SELECT w.n AS window_days, ch AS channel, count(DISTINCT mid) AS device_count, count(*) AS session_count,
        CAST(floor(sum(ms) / (count(*) * 1000)) AS BIGINT) AS avg_session_seconds,

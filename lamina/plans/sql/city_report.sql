@@ -12,7 +12,7 @@ m AS (SELECT *, CAST(actual_start_time AS BIGINT) AS s, CAST(actual_end_time AS
 w AS (SELECT * FROM (VALUES (1), (7), (30)) x(n)),
 hubs AS (SELECT id, region_id FROM organs WHERE is_deleted = '0' AND org_level = 1),
 placed AS (
-    SELECT after.id AS wid, arg_min(after.amount, ts) AS amount, TRY_CAST(arg_min(after.sender_city_id, ts) AS BIGINT) AS city,
+    SELECT after.id AS wid, arg_min_null(after.amount, ts) AS amount, TRY_CAST(arg_min_null(after.sender_city_id, ts) AS BIGINT) AS city,
            DATE '1970-01-01' + CAST(floor((min(ts) + 28800000) / 86400000) AS INTEGER) AS day
     FROM waybill_log WHERE op = 'c' AND after.id IS NOT NULL GROUP BY 1),
 o AS (SELECT w.n, city AS city_id, count(*) AS order_count, sum(amount) AS order_amount

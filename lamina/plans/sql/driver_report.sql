@@ -20,5 +20,6 @@ agg AS (
     GROUP BY 1, 2)
 SELECT n AS window_days, driver AS driver_emp_id, trips AS trip_count, CAST(dist AS DECIMAL(20,3)) AS total_distance,
        secs AS total_seconds, late AS late_count,
-       round(CAST(dist AS DECIMAL(30,6)) / trips, 2) AS avg_distance, round(CAST(secs AS DECIMAL(30,6)) / trips, 2) AS avg_seconds
+       ((200 * CAST(round(dist * 1000) AS HUGEINT) + 1000 * trips) // (2000 * trips)) / 100.0 AS avg_distance,
+       ((200 * CAST(round(secs * 10) AS HUGEINT) + 10 * trips) // (20 * trips)) / 100.0 AS avg_seconds
 FROM agg

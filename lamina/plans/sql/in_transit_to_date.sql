@@ -1,5 +1,5 @@
 WITH ev AS (
-    SELECT before.status AS b, after.id AS wid, arg_min(after.amount, ts) AS amount,
+    SELECT before.status AS b, after.id AS wid, arg_min_null(after.amount, ts) AS amount,
            DATE '1970-01-01' + CAST(floor((min(ts) + 28800000) / 86400000) AS INTEGER) AS day
     FROM waybill_log
     WHERE ((before.status = '60040' AND after.status = '60050') OR (before.status = '60050' AND after.status = '60060'))

@@ -13,7 +13,7 @@ v AS (
            lower(split_part(json_extract_string(log, '$.common.os'), ' ', 1)) AS device,
            DATE '1970-01-01' + CAST(floor((CAST(json_extract(log, '$.ts') AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
     FROM lines WHERE json_extract_string(log, '$.page.page_id') IS NOT NULL),
-f AS (SELECT sid, arg_min(v, (ts, log)) AS x FROM v WHERE uid IS NOT NULL GROUP BY sid)
+f AS (SELECT sid, arg_min_null(v, (ts, log)) AS x FROM v WHERE uid IS NOT NULL GROUP BY sid)
 SELECT sid AS session_id, TRY_CAST(x.uid AS BIGINT) AS user_id, epoch_ms(x.ts) AS login_time, x.day AS login_day,
        x.mid, x.ch AS channel, x.ar AS province_id, x.vc AS version, x.md AS model, x.ba AS brand, x.os
 FROM f WHERE TRY_CAST(x.uid AS BIGINT) IS NOT NULL

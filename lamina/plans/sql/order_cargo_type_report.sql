@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT after.id AS wid, arg_min(after.amount, ts) AS amount, min(ts) AS ts
+    SELECT after.id AS wid, arg_min_null(after.amount, ts) AS amount, min(ts) AS ts
     FROM waybill_log WHERE op = 'c' AND after.id IS NOT NULL GROUP BY 1),
 pairs AS (
     SELECT DISTINCT p.wid, c.cargo_type, p.amount,

@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT after.id AS wid, arg_min(after.amount, ts) AS amount,
+    SELECT after.id AS wid, arg_min_null(after.amount, ts) AS amount,
            DATE '1970-01-01' + CAST(floor((min(ts) + 28800000) / 86400000) AS INTEGER) AS day
     FROM waybill_log WHERE op = 'c' AND after.id IS NOT NULL GROUP BY 1),
 w AS (SELECT * FROM (VALUES (1), (7), (30)) t(n))

@@ -1,5 +1,5 @@
 WITH ev AS (
-    SELECT after.id AS wid, min(ts) AS ts, arg_min(after, ts) AS a
+    SELECT after.id AS wid, min(ts) AS ts, arg_min_null(after, ts) AS a
     FROM waybill_log WHERE before.status = '60060' AND after.status = '60070' AND after.id IS NOT NULL GROUP BY 1),
 st AS (SELECT id, org_name, region_id FROM organs WHERE is_deleted = '0' AND org_level = 2)
 SELECT DATE '1970-01-01' + CAST(floor((ev.ts + 28800000) / 86400000) AS INTEGER) AS deliver_day,

@@ -13,9 +13,9 @@ v AS (
            lower(split_part(json_extract_string(log, '$.common.os'), ' ', 1)) AS device,
            DATE '1970-01-01' + CAST(floor((CAST(json_extract(log, '$.ts') AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
     FROM lines WHERE json_extract_string(log, '$.page.page_id') IS NOT NULL),
-regs AS (SELECT after.id AS user_id, TRY_CAST(replace(arg_min(after.create_time, ts), 'Z', '') AS TIMESTAMP) AS rt
+regs AS (SELECT after.id AS user_id, TRY_CAST(replace(arg_min_null(after.create_time, ts), 'Z', '') AS TIMESTAMP) AS rt
          FROM member_log WHERE op = 'c' AND after.id IS NOT NULL GROUP BY 1),
-f AS (SELECT uid, arg_min(v, (ts, log)) AS x FROM v WHERE page_id = 'register' AND uid IS NOT NULL GROUP BY uid)
+f AS (SELECT uid, arg_min_null(v, (ts, log)) AS x FROM v WHERE page_id = 'register' AND uid IS NOT NULL GROUP BY uid)
 SELECT r.user_id, r.rt AS register_time, CAST(r.rt + INTERVAL 8 HOUR AS DATE) AS register_day,
        f.x.ch AS channel, f.x.ar AS province_id, f.x.vc AS version, f.x.md AS model, f.x.ba AS brand, f.x.os, f.x.mid
 FROM regs r LEFT JOIN f ON f.uid = CAST(r.user_id AS VARCHAR)

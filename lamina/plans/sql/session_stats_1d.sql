@@ -6,7 +6,7 @@ v AS (
            json_extract_string(log, '$.common.vc') AS vc, CAST(json_extract(log, '$.page.during_time') AS BIGINT) AS dur
     FROM lines WHERE json_extract_string(log, '$.page.page_id') IS NOT NULL),
 d AS (SELECT *, DATE '1970-01-01' + CAST(floor((ts + 28800000) / 86400000) AS INTEGER) AS day FROM v)
-SELECT day AS view_day, sid AS session_id, arg_min(mid, (ts, log)) AS mid, arg_min(ch, (ts, log)) AS channel,
-       arg_min(ar, (ts, log)) AS province_id, arg_min(is_new, (ts, log)) AS is_new, arg_min(vc, (ts, log)) AS version,
+SELECT day AS view_day, sid AS session_id, arg_min_null(mid, (ts, log)) AS mid, arg_min_null(ch, (ts, log)) AS channel,
+       arg_min_null(ar, (ts, log)) AS province_id, arg_min_null(is_new, (ts, log)) AS is_new, arg_min_null(vc, (ts, log)) AS version,
        count(*) AS page_count, sum(coalesce(dur, 0)) AS during_time_sum
 FROM d GROUP BY 1, 2

@@ -1,6 +1,6 @@
 WITH ev AS (
     SELECT CASE WHEN before.status = '60020' THEN 'p' ELSE 'd' END AS side, after.id AS wid,
-           arg_min(after.amount, ts) AS amount,
+           arg_min_null(after.amount, ts) AS amount,
            DATE '1970-01-01' + CAST(floor((min(ts) + 28800000) / 86400000) AS INTEGER) AS day
     FROM waybill_log
     WHERE (before.status = '60020' AND after.status = '60030') OR (before.status = '60040' AND after.status = '60050')

@@ -13,12 +13,12 @@ v AS (
            lower(split_part(json_extract_string(log, '$.common.os'), ' ', 1)) AS device,
            DATE '1970-01-01' + CAST(floor((CAST(json_extract(log, '$.ts') AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
     FROM lines WHERE json_extract_string(log, '$.page.page_id') IS NOT NULL),
-lg AS (SELECT sid, arg_min(uid, (ts, log)) AS uid_text, min(ts) AS lts FROM v WHERE uid IS NOT NULL GROUP BY sid),
+lg AS (SELECT sid, arg_min_null(uid, (ts, log)) AS uid_text, min(ts) AS lts FROM v WHERE uid IS NOT NULL GROUP BY sid),
 logins AS (SELECT TRY_CAST(uid_text AS BIGINT) AS user_id,
                   DATE '1970-01-01' + CAST(floor((lts + 28800000) / 86400000) AS INTEGER) AS login_day
            FROM lg WHERE TRY_CAST(uid_text AS BIGINT) IS NOT NULL),
 mem AS (SELECT after.id AS user_id,
-               CAST(TRY_CAST(replace(arg_min(after.create_time, ts), 'Z', '') AS TIMESTAMP) + INTERVAL 8 HOUR AS DATE) AS register_day
+               CAST(TRY_CAST(replace(arg_min_null(after.create_time, ts), 'Z', '') AS TIMESTAMP) + INTERVAL 8 HOUR AS DATE) AS register_day
         FROM member_log WHERE op IN ('c', 'r') AND after.id IS NOT NULL GROUP BY 1),
 la AS (
     SELECT m.user_id, m.register_day,

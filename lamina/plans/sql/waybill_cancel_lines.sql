@@ -1,5 +1,5 @@
 WITH ev AS (
-    SELECT after.id AS wid, min(ts) AS ts, arg_min(after, ts) AS a
+    SELECT after.id AS wid, min(ts) AS ts, arg_min_null(after, ts) AS a
     FROM waybill_log WHERE after.status = '60999' AND before.status IS DISTINCT FROM '60999' AND after.id IS NOT NULL GROUP BY 1),
 c AS (
     SELECT * FROM (
