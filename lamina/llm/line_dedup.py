@@ -9,8 +9,8 @@ them, and a shared passage is found whatever surrounds it. (Boundaries drawn
 where a hash is divisible by some number miss most passages of two to five
 lines, since a chunk then rarely starts and ends with the passage.)
 
-Hashes only nominate. Windows count as repeated after their text was compared
-byte by byte, by grouping and joining on the text itself.
+Hashes only nominate. The bytes of all repeated lines are then compared, and a
+hash that stands for different lines is left out.
 """
 
 from __future__ import annotations
@@ -37,10 +37,6 @@ def _windows(lines: Column, min_words: int) -> Column:
     return F.concat(F.coalesce(pairs, F.array().cast("array<struct<pos:int,len:int>>")), singles)
 
 
-def _text(lines: Column, window: Column) -> Column:
-    return F.array_join(F.slice(lines, window["pos"] + 1, window["len"]), "\n")
-
-
 def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Return ``docs`` with repeated passages of ``min_words`` words or more cut out of ``text``.
 
@@ -55,41 +51,49 @@ def dedup_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     the same text. A document that consists of repeated passages alone ends up
     with empty text; its row stays.
     """
-    docs = docs.drop("n_lines", "removed_lines", "removed_words")
-    key = row_key("doc_id", "text").alias("_key")
-    lines = F.split("text", "\n")
-    keyed = docs.select("doc_id", "text", key).where(F.col("text").isNotNull()).select(
-        "doc_id", "_key", lines.alias("lines"))
-
-    hashed = keyed.select("doc_id", "_key", F.transform("lines", lambda x: F.xxhash64(x)).alias("h"),
-                          _windows(F.col("lines"), min_words).alias("w"))
+    docs = docs.drop("n_lines", "removed_lines", "removed_words").withColumn("_key", row_key("doc_id", "text"))
+    clashing: list[int] = []
+    while True:
+        windows = _repeated_windows(docs.select("doc_id", "_key", "text"), min_words, clashing)
+        marked = saved(docs.join(windows, "_key", "left"), "marked-documents")
+        more = _clashes(marked)
+        if not more:
+            return _cut(marked, min_words).drop("_key", "_windows")
+        clashing += more
+
+
+def _repeated_windows(docs: DataFrame, min_words: int, clashing: list[int]) -> DataFrame:
+    """Per document, the windows whose rolling hash occurs elsewhere, and whether an earlier place has it."""
+    hashed = (docs.select("doc_id", "_key", F.split("text", "\n").alias("lines"))
+              .select("doc_id", "_key", F.transform("lines", lambda x: F.xxhash64(x)).alias("h"),
+                      _windows(F.col("lines"), min_words).alias("w")))
     rolled = hashed.select("doc_id", "_key", F.explode(F.transform("w", lambda w: F.struct(
-        w["pos"].alias("pos"), w["len"].alias("len"),
-        F.xxhash64(w["len"], F.element_at("h", w["pos"] + 1),
-                   F.element_at("h", w["pos"] + w["len"])).alias("roll")))).alias("w"))
-    rolled = rolled.select("doc_id", "_key", "w.*").distinct()
-    often = rolled.groupBy("roll").agg(F.count("*").alias("n")).where("n > 1").select("roll")
-    nominated = (rolled.join(often, "roll").groupBy("_key")
-                 .agg(F.collect_list(F.struct("pos", "len")).alias("w")))
-
-    # The text of the nominated windows, compared as a whole.
-    found = (docs.select("doc_id", "text", key).where(F.col("text").isNotNull()).distinct()
-             .join(nominated, "_key")
-             .select("doc_id", "_key", lines.alias("lines"), "w")
-             .select("doc_id", "_key", F.explode(F.transform("w", lambda w: F.struct(
-                 w["pos"].alias("pos"), w["len"].alias("len"),
-                 _text(F.col("lines"), w).alias("window")))).alias("w"))
-             .select("doc_id", "_key", "w.*"))
+        w["pos"].alias("pos"), w["len"].alias("len"), F.element_at("h", w["pos"] + 1).alias("a"),
+        F.element_at("h", w["pos"] + w["len"]).alias("b")))).alias("w")).select("doc_id", "_key", "w.*")
+    if clashing:
+        rolled = rolled.where(~F.col("a").isin(clashing) & ~F.col("b").isin(clashing))
+    rolled = rolled.select("doc_id", "_key", "pos", "len", F.xxhash64("len", "a", "b").alias("roll"))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key", "pos")
-    firsts = (found.groupBy("window", "len").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-              .where("n > 1").drop("n"))
-    repeated = saved(
-        found.join(firsts, ["window", "len"])
-        .select("_key", "pos", "len",
-                ((F.col("first._key") != F.col("_key")) | (F.col("first.pos") != F.col("pos"))).alias("again"))
-        .groupBy("_key").agg(F.array_sort(F.collect_list(F.struct("pos", "len", "again"))).alias("_windows")),
-        "line-windows")
-    return _cut(docs.withColumn("_key", key).join(repeated, "_key", "left"), min_words).drop("_key", "_windows")
+    often = (rolled.groupBy("roll").agg(F.min(place).alias("first"), F.max(place).alias("other"))
+             .where((F.col("first._key") != F.col("other._key")) | (F.col("first.pos") != F.col("other.pos")))
+             .select("roll", F.col("first._key").alias("first"), F.col("first.pos").alias("first_pos")))
+    again = (F.col("first") != F.col("_key")) | (F.col("first_pos") != F.col("pos"))
+    return (rolled.join(often, "roll").groupBy("_key")
+            .agg(F.array_sort(F.collect_set(F.struct("pos", "len", again.alias("again")))).alias("_windows")))
+
+
+def _clashes(marked: DataFrame) -> list[int]:
+    """Hashes that stand for different lines, found by comparing the repeated lines' bytes.
+
+    Even among a million million lines, only a few dozen hashes of 64 bits clash.
+    """
+    lines = F.split("text", "\n")
+    places = F.array_distinct(F.flatten(F.transform(
+        "_windows", lambda w: F.sequence(w["pos"], w["pos"] + w["len"] - 1))))
+    repeated = marked.where(F.col("_windows").isNotNull()).select(lines.alias("lines"), places.alias("places")).select(
+        F.explode(F.transform("places", lambda p: F.get("lines", p))).alias("line"))
+    distinct = repeated.groupBy(F.xxhash64("line").alias("h"), "line").agg(F.lit(1))
+    return [r.h for r in distinct.groupBy("h").count().where("count > 1").collect()]
 
 
 def _cut(docs: DataFrame, min_words: int) -> DataFrame:
