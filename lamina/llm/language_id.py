@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lamina.llm.common import read, with_computed
+from lamina.sources.tables import bounded_broadcast
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -127,7 +128,7 @@ def labelled_sample(docs: DataFrame, per_language: int) -> list[tuple[str, str]]
     chance = F.xxhash64(F.lit("sample"), "doc_id", F.length("text"))
     # Thin out first, so that no language is sorted as a whole.
     share = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.col("n"))
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = bounded_broadcast(labelled.groupBy("lang").agg(F.count("*").alias("n")), 10_000)
     pieces = (labelled.select("lang", chance.alias("chance"), F.substring("text", 1, WINDOW).alias("head"),
                               F.substring(F.col("text"), F.floor(F.length("text") / 2).cast("int") + 1,
                                           F.lit(WINDOW)).alias("middle"))

@@ -157,7 +157,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     first = usable.groupBy("set_id").agg(F.min("doc_id").alias("node"))
     folded = usable.groupBy("set_id").agg(F.min_by(F.struct("doc_id", "left", "right"), "doc_id").alias("s"))
     keyed = folded.select(F.col("s.doc_id").alias("node"), F.explode(F.flatten(F.transform(
-        "s.left", lambda x: F.transform("s.right", lambda y: F.xxhash64(x, y))))).alias("key"))
+        "s.left", lambda x: F.transform("s.right", lambda y: F.xxhash64(x, y))))).alias("key")).repartition("key")
     shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
     members = saved(keyed.join(shared.select("key"), "key"), "buckets")
     texts = saved(docs.select(F.col("doc_id").alias("node"), "text").where(F.col("text").isNotNull())

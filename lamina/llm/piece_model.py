@@ -11,6 +11,7 @@ before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import regex
@@ -21,6 +22,19 @@ SPACE = "▁"
 _MARKED = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+class _Answers(dict):
+    """Answers of a function, kept for the most recent million questions or fewer."""
+
+    def __init__(self, function: Callable[[tuple[str, str]], bool]) -> None:
+        self.function = function
+
+    def __missing__(self, question: tuple[str, str]) -> bool:
+        if len(self) >= 1_000_000:
+            self.clear()
+        answer = self[question] = self.function(question)
+        return answer
+
+
 class PieceModel:
     """Pieces of a BPE model with byte fallback, read from the bytes of its file."""
 
@@ -46,10 +60,11 @@ class PieceModel:
         for piece in self.ids:
             tails.setdefault(piece[-2:], set()).add(len(piece))
         self.lengths = {tail: sorted(own - {1}, reverse=True) for tail, own in tails.items()}
-        self.follows = lru_cache(maxsize=1_000_000)(self._follows)
+        self.stable = _Answers(self._stays)
 
-    def _follows(self, left: str, right: str) -> bool:
+    def _stays(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of both pieces gives these two pieces again."""
+        left, right = pair
         parts, border = [*left, *right], len(left)
         scores, never = self.scores, -1e30
         gains = [scores.get(a + b, never) for a, b in zip(parts, parts[1:])]
@@ -68,7 +83,7 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of each of the distinct, sorted ``words``."""
-        known, lengths, follows = self.ids, self.lengths, self.follows
+        known, lengths, stable = self.ids, self.lengths, self.stable.__getitem__
         out: list[list[int]] = []
         last: list[str] = [""]  # last[i] is the last piece of the first i characters
         before = ""
@@ -78,10 +93,11 @@ class PieceModel:
                 keep += 1
             del last[keep + 1:]
             for end in range(keep + 1, len(word) + 1):
-                for size in lengths.get(word[max(0, end - 2):end], ()):
-                    start = end - size
-                    if start >= 0 and (piece := word[start:end]) in known and (
-                            not start or follows(last[start], piece)):
+                for size in lengths.get(word[end - 2:end] if end > 1 else word[0], ()):
+                    if size > end:
+                        continue
+                    piece = word[end - size:end]
+                    if piece in known and (size == end or stable((last[end - size], piece))):
                         last.append(piece)
                         break
                 else:  # a character by itself, which may have no piece
