@@ -74,11 +74,13 @@ def latest_state(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str
     a caller can keep deleted keys from being revived by late records. Exact
     replays cannot change the winner, so no de-duplication shuffle is needed
     first, and only the compared and returned fields are read and shuffled.
+    A key whose winner has no after image has no state and counts as deleted.
     """
     order = F.struct(
         F.col("ts").alias("ts"),
         *[t.alias(f"t{i}") for i, t in enumerate(tie_breaks)],
         F.col("op").alias("op"),
+        F.col(f"after.{id_field}").isNull().alias("missing"),
         _image(fields).alias("after"),
     )
     won = (changes.where(record_key(id_field).isNotNull())
@@ -89,7 +91,7 @@ def latest_state(changes: DataFrame, tie_breaks: Sequence[Column], id_field: str
         F.col("w.op").alias("op"),
         F.col("w.after").alias("after"),
         F.col("w.ts").alias("ts"),
-        (F.col("w.op") == "d").alias("deleted"),
+        ((F.col("w.op") == "d") | F.col("w.missing")).alias("deleted"),
     )
 
 
@@ -120,7 +122,7 @@ def first_transition(changes: DataFrame, before_status: str | None, after_status
         cond = (F.col("op") == "c") & (F.col("after.status") == after_status)
     else:
         cond = (F.col("before.status") == before_status) & (F.col("after.status") == after_status)
-    return _earliest(changes.where(cond), key_name)
+    return _earliest(changes.where(cond), key_name, fields)
 
 
 def first_transitions(changes: DataFrame, stages: dict[str, tuple[str, str]],
@@ -135,7 +137,10 @@ def first_transitions(changes: DataFrame, stages: dict[str, tuple[str, str]],
     for name, (before, after) in stages.items():
         cond = (F.col("before.status") == before) & (F.col("after.status") == after)
         stage = F.when(cond, F.lit(name)) if stage is None else stage.when(cond, F.lit(name))
-    tagged = changes.withColumn("stage", stage).where(F.col("stage").isNotNull() & F.col("after.id").isNotNull())
+    # Plain filters on both statuses reach the Parquet reader; the CASE can't.
+    befores, afters = (sorted(set(side)) for side in zip(*stages.values()))
+    moved = changes.where(F.col("before.status").isin(befores) & F.col("after.status").isin(afters))
+    tagged = moved.withColumn("stage", stage).where(F.col("stage").isNotNull() & F.col("after.id").isNotNull())
     won = (tagged.groupBy("stage", F.col("after.id").alias(key_name))
            .agg(F.min(F.struct(F.col("ts"), _image(fields).alias("after"))).alias("w")))
     return won.select("stage", key_name, F.col("w.ts").alias("ts"), F.col("w.after").alias("after"))

@@ -42,13 +42,16 @@ def merge_accumulating(spark, path: str, changed: DataFrame, key: str, end_col:
     re-running a day changes nothing. The rebuilt partitions are written to
     ``staging`` first, because a table cannot be overwritten while it is read.
     """
-    from lamina.sources.writers import write_partitions
+    from lamina.sources.writers import stored_table, write_partitions
     # End days of the changed rows: bounded by the calendar, not by the data.
     days = {r[0] for r in changed.select(end_col).distinct().collect()} | {open_end}
-    try:
-        current = spark.read.parquet(path).where(F.col(end_col).isin(list(days)))
-        rebuilt = current.join(changed.select(key), key, "left_anti").unionByName(changed.select(current.columns))
-    except Exception:  # first load: nothing stored yet
+    stored = stored_table(spark, path)
+    if stored is None:
         rebuilt = changed
+    else:
+        # A changed row also leaves the end day that it had before.
+        days |= {r[0] for r in stored.join(changed.select(key), key, "left_semi").select(end_col).distinct().collect()}
+        current = stored.where(F.col(end_col).isin(list(days)))
+        rebuilt = current.join(changed.select(key), key, "left_anti").unionByName(changed.select(current.columns))
     rebuilt.write.mode("overwrite").parquet(staging)
     write_partitions(spark.read.parquet(staging), path, end_col)

@@ -148,13 +148,13 @@ def sorted_scans(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("sort_day", local_day_of_millis(F.col("sort_time").try_cast("bigint"))))
 
 
-def org_city_province(spark: SparkSession, root: str) -> DataFrame:
-    """Each live organisation with its city and province by level.
+def org_city_province(spark: SparkSession, root: str, deleted_too: bool = False) -> DataFrame:
+    """Each live (or each) organisation with its city and province by level.
 
     A hub's city is its region; a station's city is its region's parent. The
     province is the city's parent.
     """
-    orgs = live_organs(spark, root)
+    orgs = read_dimension(spark, root, "organs") if deleted_too else live_organs(spark, root)
     reg = regions(spark, root).select(F.col("id").alias("_rid"), F.col("parent_id").alias("_rpar"))
     city = (orgs.join(reg, F.col("region_id") == F.col("_rid"), "left")
             .withColumn("city_id", F.when(F.col("org_level") == HUB_LEVEL, F.col("region_id"))

@@ -12,6 +12,7 @@ from lamina.config import DEFAULT_RUN_DATE, DEFAULT_SPAN_START, LONG_WINDOWS, RE
 from lamina.operators.joins import drill_across
 from lamina.operators.windows import trailing
 from lamina.plans import logistics_common as lc
+from lamina.sources.tables import read_dimension
 
 D20 = "decimal(20,2)"
 
@@ -311,7 +312,7 @@ def org_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE
     trips = lc.finished_trips(spark, root).withColumnRenamed("start_org_id", "org_id")
     both = drill_across([_order_side(orders, as_of, "org_id"),
                          _trip_side(spark, root, as_of, "org_id", trips)], ["window_days", "org_id"])
-    names = lc.live_organs(spark, root).select(F.col("id").alias("org_id"), "org_name")
+    names = read_dimension(spark, root, "organs").select(F.col("id").alias("org_id"), "org_name")
     return _with_trip_averages(both.join(names, "org_id", "left")).select(
         "window_days", "org_id", "org_name", "order_count", "order_amount", "trip_count",
         "total_distance", "total_seconds", "avg_distance", "avg_seconds")
@@ -401,7 +402,8 @@ def _express(spark: SparkSession, root: str, as_of: dt.date, level: str) -> Data
         ev = lc.attach_station(ev, spark, root, "_k").drop("_k", "org_name")
     else:
         ev = ev.withColumn(key, F.col("_k").try_cast("bigint")).drop("_k")
-        orgs = lc.org_city_province(spark, root).select("org_id", key)
+        # Work that an organisation did before it was deleted still counts.
+        orgs = lc.org_city_province(spark, root, deleted_too=True).select("org_id", key)
         sorts = sorts.join(orgs, "org_id").drop("org_id")
     w = trailing(ev, "day", as_of, REPORT_WINDOWS, [key], sums={"pickup_amount": F.when(is_p, F.col("amount"))},
                  counts={"pickup_count": is_p, "deliver_count": ~is_p})

@@ -13,7 +13,7 @@ k AS (
             inbound_emp_id DESC NULLS LAST, sort_time DESC NULLS LAST, sorter_emp_id DESC NULLS LAST,
             outbound_time DESC NULLS LAST, outbound_emp_id DESC NULLS LAST) AS rn
         FROM (SELECT DISTINCT * FROM depot_scans WHERE is_deleted = '0')) WHERE rn = 1 AND sort_time IS NOT NULL),
-o AS (SELECT * FROM organs WHERE is_deleted = '0'),
+o AS (SELECT * FROM organs),
 oc AS (SELECT o.id, CASE WHEN o.org_level = 1 THEN o.region_id ELSE r.parent_id END AS city_id
        FROM o LEFT JOIN regions r ON r.id = o.region_id),
 op AS (SELECT oc.id, oc.city_id FROM oc),

@@ -6,4 +6,4 @@ WITH r AS (
 SELECT wid AS waybill_id, after.order_no, after.status, after.user_id, after.sender_district_id,
        after.receiver_district_id, after.cargo_num, after.amount, after.create_time, after.update_time,
        epoch_ms(ts) AS last_change_time
-FROM r WHERE rn = 1 AND op <> 'd'
+FROM r WHERE rn = 1 AND op <> 'd' AND after.id IS NOT NULL

@@ -58,7 +58,7 @@ def current_waybills_from_stream(spark: SparkSession, path: str, work: str,
 
 
 def waybill_state_view(state: DataFrame) -> DataFrame:
-    return (state.where(F.col("op") != "d")
+    return (state.where((F.col("op") != "d") & F.col("after.id").isNotNull())
             .select(record_key().alias("waybill_id"), F.col("after.status").alias("status"),
                     F.col("after.amount").alias("amount"),
                     millis_to_instant(F.col("ts")).alias("last_change_time")))

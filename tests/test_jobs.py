@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lamina.plans import logistics_reports, members, publishing, retail, traffic
@@ -271,4 +272,14 @@ def test_page_summary_reload_changes_nothing(spark, workdir):
     assert rows(read_page_summary(spark, path)) == first
     upsert_page_summary(spark, path, views, dt.date(2024, 3, 1), dt.date(2024, 4, 1), os.path.join(workdir, "s3"))
     got = read_page_summary(spark, path)
-    assert rows(got) == rows(daily_page_summary(views).select(got.columns))
\ No newline at end of file
+    assert rows(got) == rows(daily_page_summary(views).select(got.columns))
+
+def test_upsert_fails_instead_of_dropping_rows(spark, workdir):
+    from lamina.sources.writers import upsert_partitions
+    path = f"{workdir}/pages"
+    rows = spark.createDataFrame([("d1", "a", 1), ("d1", "b", 2)], "day string, page string, n int")
+    upsert_partitions(spark, path, rows, ["day", "page"], "day", f"{workdir}/one")
+    renamed = rows.withColumnRenamed("n", "views")
+    with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
+        upsert_partitions(spark, path, renamed, ["day", "page"], "day", f"{workdir}/two")
+    assert spark.read.parquet(path).count() == 2
