@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from lamina.config import DEFAULT_RUN_DATE, DEFAULT_SPAN_START, LONG_WINDOWS, RE
 from lamina.operators.joins import drill_across
 from lamina.operators.windows import trailing
 from lamina.plans import logistics_common as lc
-from lamina.sources.tables import read_dimension
+from lamina.sources.tables import read_dimension, read_table
 
 D20 = "decimal(20,2)"
 
@@ -354,19 +353,25 @@ def driver_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_D
         ratio(F.col("total_seconds"), F.col("trip_count")).alias("avg_seconds"))
 
 
-# Truck model series letter in a plate such as "ZX-L1523" -> "L". The trips
-# table carries no model table, so the series letter stands for the type.
-TRUCK_SERIES = re.compile(r"^[A-Z]+-([A-Z])")
+def _trips_by_truck_type(spark: SparkSession, root: str) -> DataFrame:
+    """Finished trips with their truck's model type; NULL for trucks that aren't registered."""
+    trucks = read_table(spark, root, "truck_models").where(~F.col("is_deleted").eqNullSafe("1")).select(
+        F.col("truck_id").cast("string").alias("truck_id"), F.col("model_type").alias("truck_model_type"),
+        "model_type_name")
+    return lc.finished_trips(spark, root).withColumn("truck_id", F.col("truck_id").cast("string")).join(
+        trucks, "truck_id", "left")
 
 
 def truck_type_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Finished trips, distance, time and per-trip averages per truck type for 7/30 days."""
-    trips = lc.finished_trips(spark, root).withColumn(
-        "truck_type", F.nullif(F.regexp_extract("truck_no", TRUCK_SERIES.pattern, 1), F.lit("")))
+    trips = _trips_by_truck_type(spark, root)
     sums, counts = _trip_measures()
-    out = trailing(trips, "finish_day", as_of, LONG_WINDOWS, ["truck_type"], sums=sums, counts=counts)
+    out = trailing(trips, "finish_day", as_of, LONG_WINDOWS, ["truck_model_type"], sums=sums, counts=counts)
+    names = trips.groupBy(F.col("truck_model_type").alias("_type")).agg(
+        F.max(F.when(F.col("truck_model_type").isNotNull(), F.col("model_type_name"))).alias("truck_model_type_name"))
+    out = out.join(names, F.col("truck_model_type").eqNullSafe(F.col("_type")), "left")
     return _with_trip_averages(out.select(
-        F.col("window_days").cast("int"), "truck_type", "trip_count",
+        F.col("window_days").cast("int"), "truck_model_type", "truck_model_type_name", "trip_count",
         _dec(F.col("total_distance")).alias("total_distance"), F.col("total_seconds").cast("bigint")))
 
 
@@ -462,8 +467,6 @@ def transfer_to_date(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RU
 
 def trip_org_truck_type_1d(spark: SparkSession, root: str) -> DataFrame:
     """Daily finished trips, distance and time per origin organisation and truck type."""
-    trips = lc.finished_trips(spark, root).withColumn(
-        "truck_type", F.nullif(F.regexp_extract("truck_no", TRUCK_SERIES.pattern, 1), F.lit("")))
-    return (trips.groupBy("finish_day", "start_org_id", "truck_type")
+    return (_trips_by_truck_type(spark, root).groupBy("finish_day", "start_org_id", "truck_model_type")
             .agg(F.count(F.lit(1)).alias("trip_count"), _dec(F.sum("actual_distance")).alias("total_distance"),
                  F.sum("duration_sec").alias("total_seconds")))

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-RAW_TABLES = ["waybill_log", "member_log", "cargo_lines", "trips", "depot_scans", "regions", "organs",
+RAW_TABLES = ["retail_log", "store_log", "truck_models",
+              "waybill_log", "member_log", "cargo_lines", "trips", "depot_scans", "regions", "organs",
               "code_book", "skus", "trade_orders", "trade_lines", "app_log", "pages"]
 
 
