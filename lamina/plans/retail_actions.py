@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lamina.config import DEFAULT_RUN_DATE
 from lamina.functions.timecols import local_day_of_instant, utc_wall_clock_to_instant
 from lamina.operators.ranking import top_k
+from lamina.operators.windows import in_window
+from lamina.plans import applog
 from lamina.session import scratch_path
 from lamina.sources.tables import read_dimension, read_table
-from lamina.sources.writers import write_partitions
+from lamina.sources.writers import load_days
 
 PERIODS = {"day": 1, "7d": 7, "30d": 30}
 
@@ -36,9 +38,7 @@ def user_cart_add_1d(spark: SparkSession, root: str) -> DataFrame:
     """Cart additions and units per user and day, written to day partitions."""
     added = (_latest_carts(spark, root).groupBy(_local_day("create_time").alias("add_day"), "user_id")
              .agg(F.count("*").alias("add_count"), F.sum(F.coalesce("sku_num", F.lit(0))).alias("unit_count")))
-    path = scratch_path(spark, "user_cart_add_1d")
-    write_partitions(added, path, "add_day")
-    return spark.read.schema(added.schema).parquet(path).select(added.columns)
+    return load_days(added, scratch_path(spark, "user_cart_add_1d"), "add_day")
 
 
 def sku_cart_top3_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -130,3 +130,36 @@ def product_color_trade_stats(spark: SparkSession, root: str, as_of: dt.date = D
         "period", "sku_id", "color", "sku_name", F.col("pay_amount").cast("decimal(20,2)").alias("pay_amount"),
         percent("pay_amount", "all_amount").alias("amount_percent"), "pay_quantity", "buyer_count",
         percent("buyer_count", "all_buyers").alias("buyer_percent"))
+
+
+def product_content_top50(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE, k: int = 50) -> DataFrame:
+    """The ``k`` most clicked products of each content type for 1, 7 and 30 days, with saves and cart additions."""
+    counts = {"click_count": "click_count", "collect_count": "collect_count", "cart_add_count": "add_cart_count"}
+    group = ["content_type", "sku_id", "sku_name"]
+    daily = _product_days(spark, root, "content", as_of).groupBy(*group, "stat_day").agg(
+        *[F.sum(F.coalesce(c, F.lit(0))).alias(name) for name, c in counts.items()])
+    summed = _in_periods(daily, as_of).groupBy("period", *group).agg(*[F.sum(name).alias(name) for name in counts])
+    order = Window.partitionBy("period", "content_type").orderBy(F.desc("click_count"), "sku_id")
+    return summed.withColumn("top_rank", F.row_number().over(order)).where(F.col("top_rank") <= k).select(
+        "period", "content_type", "top_rank", "sku_id", "sku_name", *counts)
+
+
+def product_channel_ratio(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Mean daily percent of a product's visitors that came through each channel, for 1, 7 and 30 days.
+
+    A visitor who used two channels on a day counts in both, but once in the
+    product's visitors: the day's first channel carries that count.
+    """
+    skus = read_dimension(spark, root, "skus").select(F.col("id").alias("sku_id"))
+    seen = (applog.page_views(spark, root, distinct_lines=False)
+            .where(in_window(F.col("view_day"), as_of, max(PERIODS.values()))
+                   & (F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id")
+                   & F.col("mid").isNotNull() & F.col("channel").isNotNull())
+            .select(F.col("view_day").alias("stat_day"), F.col("item").try_cast("bigint").alias("sku_id"), "mid", "channel")
+            .distinct().join(skus, "sku_id"))
+    first = F.row_number().over(Window.partitionBy("stat_day", "sku_id", "mid").orderBy("channel")) == 1
+    daily = seen.withColumn("first", first).groupBy("stat_day", "sku_id", "channel").agg(
+        F.count("*").alias("visitors"), F.count_if("first").alias("firsts"))
+    share = F.col("visitors") / F.sum("firsts").over(Window.partitionBy("stat_day", "sku_id"))
+    return (_in_periods(daily.withColumn("share", share), as_of).groupBy("period", "sku_id", "channel")
+            .agg((F.avg("share") * 100).alias("visitor_ratio")))
