@@ -1,145 +1,123 @@
 """Extraction of forecast day cards from stored weather web pages.
 
-Spark's XPath functions need well-formed XML, which real HTML is not, so
-pages are parsed with the standard-library HTML parser inside
-``mapInPandas``: Spark partitions the pages and each task parses its own
-batch. The page layout it understands: an element with id ``cityPosition``
-holding location buttons (province in the first button's first span, city
-in the last button), and one ``div`` with classes ``pull-left`` and ``day``
-per forecast day, whose ``day-item`` children hold the weekday and date (the
-first item's two text pieces) and the weather (the third item), with
-``high`` and ``low`` elements for the temperatures.
+Spark's XPath functions need well-formed XML, which real HTML is not. Each
+Spark task therefore parses its own batch of pages with the standard-library
+HTML parser and looks the cards up in the resulting tree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from lamina.session import scratch_path
 from lamina.sources.tables import read_table
+from lamina.sources.writers import write_table
 
-FORECAST_SCHEMA = ("page_id long, province string, city string, weekday string, date string, "
-                   "weather string, high string, low string")
-_VOID = {"br", "img", "input", "meta", "link", "hr", "source", "wbr", "area", "base", "col", "embed",
-         "param", "track"}
+CARD_COLUMNS = ["page_id", "province", "city", "weekday", "forecast_date", "weather", "high_temp", "low_temp"]
+PARSED_SCHEMA = ("page_id long, province string, city string, weekday string, forecast_date string, weather string, "
+                 "high_temp string, low_temp string, landing_day string, readable boolean")
+_VOID = {"br", "img", "input", "meta", "link", "hr", "source", "wbr", "area", "base", "col", "embed", "param", "track"}
 
 
-class _ForecastParser(HTMLParser):
+class _TreeParser(HTMLParser):
+    """Builds an element tree; an end tag also closes what was left open inside its element."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, set[str], str | None]] = []
-        self.buttons: list[list[str]] = []
-        self.cards: list[dict] = []
-        self._card_depth: int | None = None
-        self._item: int = -1
-        self._item_depth: int | None = None
-        self._field: str | None = None
-        self._field_depth: int | None = None
-        self._in_city = 0
-        self._button_depth: int | None = None
-        self._span_first = False
+        self.open = [ElementTree.Element("page")]
 
     def handle_starttag(self, tag, attrs):
-        a = dict(attrs)
-        classes = set((a.get("class") or "").split())
-        if tag in _VOID:
-            return
-        self.stack.append((tag, classes, a.get("id")))
-        depth = len(self.stack)
-        if a.get("id") == "cityPosition":
-            self._in_city = depth
-        if self._in_city and tag == "button":
-            self._button_depth = depth
-            self.buttons.append([])
-        if tag == "div" and {"pull-left", "day"} <= classes and self._card_depth is None:
-            self._card_depth = depth
-            self._item = -1
-            self.cards.append({"items": [], "high": [], "low": []})
-        elif self._card_depth is not None:
-            if "day-item" in classes and self._item_depth is None:
-                self._item += 1
-                self._item_depth = depth
-                self.cards[-1]["items"].append([])
-            if "high" in classes or "low" in classes:
-                self._field = "high" if "high" in classes else "low"
-                self._field_depth = depth
+        if tag in ("div", "p"):
+            self.handle_endtag("p")  # a paragraph ends where a block starts
+        element = ElementTree.SubElement(self.open[-1], tag, {name: value or "" for name, value in attrs})
+        if tag not in _VOID:
+            self.open.append(element)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if tag in _VOID or not self.stack:
-            return
-        # Close up to the matching tag; tolerate unclosed children.
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                break
-        else:
-            return
-        while len(self.stack) > i:
-            depth = len(self.stack)
-            if self._field_depth == depth:
-                self._field = self._field_depth = None
-            if self._item_depth == depth:
-                self._item_depth = None
-            if self._card_depth == depth:
-                self._card_depth = None
-            if self._button_depth == depth:
-                self._button_depth = None
-            if self._in_city == depth:
-                self._in_city = 0
-            self.stack.pop()
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
+                del self.open[at:]
+                return
 
     def handle_data(self, data):
-        text = data.strip()
-        if not text:
-            return
-        if self._button_depth is not None and self.buttons:
-            self.buttons[-1].append(text)
-        if self._card_depth is None:
-            return
-        card = self.cards[-1]
-        if self._field is not None:
-            card[self._field].append(text)
-        elif self._item_depth is not None:
-            card["items"][-1].append(text)
-
-
-def extract_forecast_cards(page_id: int, html: str | None) -> list[tuple]:
-    """Forecast rows of one page: (page_id, province, city, weekday, date, weather, high, low)."""
-    if not html:
-        return []
-    p = _ForecastParser()
-    try:
-        p.feed(html)
-        p.close()
-    except Exception:  # malformed markup beyond what the parser tolerates
-        return []
-    province = p.buttons[0][0] if p.buttons and p.buttons[0] else None
-    city = p.buttons[-1][-1] if len(p.buttons) > 1 and p.buttons[-1] else None
-    rows = []
-    for card in p.cards:
-        items = card["items"]
-        first = items[0] if items else []
-        weather = items[2][0] if len(items) > 2 and items[2] else None
-        rows.append((page_id, province, city, first[0] if first else None,
-                     first[1] if len(first) > 1 else None, weather,
-                     card["high"][0] if card["high"] else None, card["low"][0] if card["low"] else None))
-    return rows
-
-
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = [c.split()[0] for c in FORECAST_SCHEMA.split(", ")]
+        parent = self.open[-1]
+        if len(parent):
+            parent[-1].tail = (parent[-1].tail or "") + data
+        else:
+            parent.text = (parent.text or "") + data
+
+
+def _text(element: ElementTree.Element | None) -> str | None:
+    return ("".join(element.itertext()).strip() or None) if element is not None else None
+
+
+def _nth(found: list, n: int):
+    return found[n] if len(found) > n else None
+
+
+def forecast_cards(html: str) -> list[tuple]:
+    """(province, city, weekday, date, weather, high, low) of each day card; a missing value is None.
+
+    Province and city are the buttons in the third and fifth ``div`` of the
+    element ``cityPosition``. Weekday and date are the first two pieces of text
+    in a card's first item, the weather is its third item.
+    """
+    parser = _TreeParser()
+    parser.feed(html)
+    parser.close()
+    page = parser.open[0]
+    place = page.find(".//*[@id='cityPosition']")
+    levels = place.findall("div") if place is not None else []
+    province, city = (level.find(".//button") if (level := _nth(levels, n)) is not None else None for n in (2, 4))
+    where = (_text(province.find(".//span")) if province is not None else None, _text(city))
+
+    cards = []
+    for card in page.iter("div"):
+        if "pull-left day" not in card.get("class", ""):
+            continue
+        items = [item for item in card.findall("div") if "day-item" in item.get("class", "")]
+        pieces = [piece.strip() for piece in items[0].itertext() if piece.strip()] if items else []
+        high, low = (next((d for d in card.iter("div") if name in d.get("class", "").split()), None)
+                     for name in ("high", "low"))
+        cards.append((*where, _nth(pieces, 0), _nth(pieces, 1), _text(_nth(items, 2)), _text(high), _text(low)))
+    return cards
+
+
+def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [*CARD_COLUMNS, "landing_day", "readable"]
     for batch in batches:
-        rows = [r for pid, html in zip(batch["page_id"], batch["html"]) for r in extract_forecast_cards(pid, html)]
-        yield pd.DataFrame(rows, columns=cols)
+        rows = []
+        for page_id, html, day in zip(batch["id"], batch["html"], batch["ds"]):
+            try:
+                cards = forecast_cards(html) if html is not None else None
+            except AssertionError:  # how the parser rejects markup
+                cards = None
+            if cards is None:
+                rows.append((page_id, *[None] * 7, day, False))
+            else:
+                rows += [(page_id, *card, day, True) for card in cards]
+        yield pd.DataFrame(rows, columns=columns)
 
 
-def extract_forecasts(pages: DataFrame) -> DataFrame:
-    """One row per forecast day card of every page in ``pages`` (page_id, html)."""
-    return pages.select("page_id", "html").mapInPandas(_extract_batches, FORECAST_SCHEMA)
+def parse_forecast_pages(pages: DataFrame) -> DataFrame:
+    """One row per day card of ``pages`` (id, html, ds), and one with ``readable`` false per page that can't be read."""
+    return pages.select("id", "html", "ds").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def forecast_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast day cards from the stored web pages table."""
-    return extract_forecasts(read_table(spark, root, "pages"))
+    """Forecast day cards of the stored weather pages.
+
+    Pages are parsed once into a table with a partition for the cards and one
+    for the pages that can't be read, which keep their landing day there.
+    """
+    path = scratch_path(spark, "forecasts")
+    write_table(parse_forecast_pages(read_table(spark, root, "weather_pages").distinct()), path, partition_by=["readable"])
+    return spark.read.schema(PARSED_SCHEMA).parquet(path).where("readable").select(CARD_COLUMNS)

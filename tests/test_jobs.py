@@ -132,25 +132,33 @@ def test_source_sync_lands_every_row(spark):
 
 
 # Made-up weather page markup for the test, in the layout the extractor reads.
-WEATHER_PAGE = """<html><body><div id="cityPosition"><div><button><span>North Province</span></button></div>
+WEATHER_PAGE = """<html><body><div id="cityPosition"><div><button>Country</button></div><div>/</div>
+<div><button><span>North &amp; East</span><span class="caret"></span></button></div><div>/</div>
 <div><button>Harbor City</button></div></div>
-<div class="forecast"><div class="pull-left day"><div class="day-item">Monday<br>04/15</div>
-<div class="day-item"><img src="x.png"></div><div class="day-item">Light rain</div>
-<div class="day-item"><div class="high">21°C</div><div class="low">14°C</div></div></div>
-<div class="pull-left day actived"><div class="day-item">Tuesday<br>04/16</div><div class="day-item"></div>
-<div class="day-item">Cloudy</div><div class="high">19°C</div><div class="low">12°C</div></div></div>
+<div class="forecast"><p>Week<div class="pull-left day"><div class="day-item">Monday<br>04/15</div>
+<div class="day-item"><img src="x.png"></div><div class="day-item"><b>Light rain</div>
+<div class="day-item"><div class="high">21°C </div><div class="low">14°C</div></div></div>
+<div class="pull-left day actived"><div class="day-item">Tuesday</div><div class="day-item"></div></div></div>
 </body></html>"""
 
 
 def test_forecast_cards_are_extracted(spark):
-    pages = spark.createDataFrame([(1, WEATHER_PAGE), (2, "<p>no cards <b>here"), (3, None)], "page_id long, html string")
-    got = html.extract_forecasts(pages).orderBy("date").collect()
+    pages = spark.createDataFrame([(1, WEATHER_PAGE, "d1"), (2, "<p>no cards <b>here", "d1"), (3, None, "d2"), (4, "", "d2")],
+                                  "id long, html string, ds string")
+    got = html.parse_forecast_pages(pages).orderBy("page_id", "weekday").collect()
     assert [tuple(r) for r in got] == [
-        (1, "North Province", "Harbor City", "Monday", "04/15", "Light rain", "21°C", "14°C"),
-        (1, "North Province", "Harbor City", "Tuesday", "04/16", "Cloudy", "19°C", "12°C"),
+        (1, "North & East", "Harbor City", "Monday", "04/15", "Light rain", "21°C", "14°C", "d1", True),
+        (1, "North & East", "Harbor City", "Tuesday", None, None, None, None, "d1", True),
+        (3, *[None] * 7, "d2", False),
     ]
 
 
+def test_stored_weather_pages_give_seven_cards_each(spark):
+    cards = html.forecast_extract(spark, data_dir("sf0.01"))
+    assert cards.count() > 0 and cards.where("province is null or city is null or weather is null").isEmpty()
+    assert cards.groupBy("page_id").count().where("count != 7").isEmpty()
+
+
 def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
     from lamina.sources.writers import BucketedStateTable
     schema = spark.createDataFrame([], "k bigint, v bigint").schema
