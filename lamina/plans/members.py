@@ -101,42 +101,36 @@ def _history_columns(versions: DataFrame) -> DataFrame:
         epoch_days_to_date(F.col(i + "birthday")).alias("birthday"))
 
 
-def member_history(spark: SparkSession, root: str, span_start: dt.date = DEFAULT_SPAN_START) -> DataFrame:
-    """Type-2 history of members with hashed personal fields.
+def history_of(changes: DataFrame, span_start: dt.date = DEFAULT_SPAN_START) -> DataFrame:
+    """Type-2 versions of the members in ``changes``, with hashed personal fields.
 
-    Equivalent to replaying the daily merge over every day: a member's
-    versions are its change days in order, each ending the day before the
-    next one starts. The window runs per member over at most one row per
-    change day.
+    A member's versions are its change days in order, each ending the day
+    before the next one starts. The window runs per member over at most one row
+    per change day.
     """
-    rows = _history_rows(member_changes(spark, root), span_start)
     w = Window.partitionBy("member_id").orderBy("start_date")
-    versions = rows.withColumn(
+    versions = _history_rows(changes, span_start).withColumn(
         "end_date", F.coalesce(F.date_sub(F.lead("start_date").over(w), 1), F.lit(OPEN_END)))
     return _history_columns(versions)
 
 
-def scd2_merge(history: DataFrame, day_changes: DataFrame, as_of: dt.date,
-               span_start: dt.date = DEFAULT_SPAN_START) -> DataFrame:
-    """One daily merge of the member history for day ``as_of``.
+def member_history(spark: SparkSession, root: str, span_start: dt.date = DEFAULT_SPAN_START) -> DataFrame:
+    """Type-2 history of all members, equal to merging the log one landing day after another."""
+    return history_of(member_changes(spark, root), span_start)
+
+
+def merge_landed_changes(history: DataFrame, changes: DataFrame, landed: DataFrame,
+                         span_start: dt.date = DEFAULT_SPAN_START) -> DataFrame:
+    """The member history after the records ``landed`` arrived.
 
-    ``history`` holds every version (open ones end 9999-12-31);
-    ``day_changes`` the change records landed for the day. Members changed
-    today get a version starting today; their open version ends yesterday,
-    or is replaced when it already started today (a re-run of the day).
+    ``changes`` is the log so far, ``landed`` included. Only members with landed
+    records get new versions, but from all their records. A record that lands
+    days after its change thus takes its place between older versions, and
+    merging a day again changes nothing.
     """
-    today = _history_columns(
-        _history_rows(day_changes, span_start).where(F.col("start_date") == F.lit(as_of))
-        .withColumn("end_date", F.lit(OPEN_END)))
-    touched = today.select("member_id").withColumn("_t", F.lit(True))
-    h = history.join(touched, "member_id", "left")
-    is_open = F.col("end_date") == F.lit(OPEN_END)
-    kept = (h.where(~(F.col("_t").isNotNull() & is_open & (F.col("start_date") >= F.lit(as_of))))
-            .withColumn("end_date", F.when(F.col("_t").isNotNull() & is_open,
-                                           F.lit(as_of - dt.timedelta(days=1)))
-                        .otherwise(F.col("end_date")))
-            .drop("_t"))
-    return kept.unionByName(today)
+    touched = landed.select(F.col("after.id").alias("member_id")).distinct()
+    theirs = changes.join(touched, F.col("after.id") == F.col("member_id"), "left_semi")
+    return history.join(touched, "member_id", "left_anti").unionByName(history_of(theirs, span_start))
 
 
 def members_registered(spark: SparkSession, root: str) -> DataFrame:

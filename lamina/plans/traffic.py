@@ -236,25 +236,15 @@ def page_dim_keys(spark: SparkSession, root: str) -> DataFrame:
     return assign_surrogate_keys(empty, members, "page_id", "page_key")
 
 
-def approx_page_visitors(spark: SparkSession, root: str, rsd: float = 0.01,
-                         exact_below: int = 5000) -> DataFrame:
-    """Approximate distinct devices per day and page, within 5% on every row.
-
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates
-    each group. Its register collisions make small counts unreliable in
-    relative terms (one collision among 17 devices is a 6% error), so groups
-    estimated below ``exact_below`` are counted exactly: only their rows are
-    shipped again, through a semi-join on the small groups.
+def approx_page_visitors(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
+    """Approximate distinct devices per day and page.
+
+    One sketch of 2^``precision`` registers serves every group. It counts small
+    groups almost exactly; large ones have a standard error below 1%.
     """
-    views = applog.page_views(spark, root).select("view_day", "page_id", "mid")
-    est = (views.groupBy("view_day", "page_id")
-           .agg(F.count(F.lit(1)).alias("view_count"), F.approx_count_distinct("mid", rsd).alias("est")))
-    small = est.where(F.col("est") < exact_below).select("view_day", "page_id")
-    exact = (views.join(small, ["view_day", "page_id"], "left_semi")
-             .groupBy("view_day", "page_id").agg(F.countDistinct("mid").alias("exact")))
-    return (est.join(exact, ["view_day", "page_id"], "left")
-            .select("view_day", "page_id", "view_count",
-                    F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_visitor_count")))
+    visitors = F.hll_sketch_estimate(F.hll_sketch_agg("mid", precision))
+    return (applog.page_views(spark, root).groupBy("view_day", "page_id")
+            .agg(F.count(F.lit(1)).alias("view_count"), visitors.cast("double").alias("approx_visitor_count")))
 
 
 def approx_stay_quantiles(spark: SparkSession, root: str, accuracy: int = 1_000_000) -> DataFrame:

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lamina.plans import logistics_reports, members, publishing, retail, traffic
-from lamina.plans.members import member_changes, scd2_merge
+from lamina.plans.members import member_changes, merge_landed_changes
 from lamina.sources import html, sync
+from lamina.sources.tables import MEMBER_ROW
 from lamina.sources.writers import VersionedTable, export_tsv
-from lamina.functions import local_day_of_millis
 from tests.compare import _key, _norm
 from tests.conftest import data_dir
 
@@ -41,27 +41,35 @@ def test_insert_missing_keeps_existing_rows(spark, workdir):
 
 
 def test_daily_history_merges_equal_closed_form(spark, workdir):
-    """Replaying the daily merge over every day, writing the history each day as the
-    daily job does, gives the closed-form history; re-running a day changes nothing."""
+    """Merging one landing day after another, late records included, gives the
+    closed-form history; merging a day again changes nothing."""
     root = data_dir("sf0.001")
-    changes = member_changes(spark, root).withColumn(
-        "day", F.when(F.col("op") == "r", F.lit(dt.date(2024, 3, 1))).otherwise(local_day_of_millis(F.col("ts"))))
-    changes.write.partitionBy("day").parquet(os.path.join(workdir, "changes"))
-    landed = spark.read.parquet(os.path.join(workdir, "changes"))
+    log = member_changes(spark, root)
     want = members.member_history(spark, root)
     history = spark.createDataFrame([], want.schema)
-    days = sorted(r[0] for r in landed.select("day").distinct().collect())
-    for i, day in enumerate(days):
-        todays = landed.where(F.col("day") == F.lit(day)).drop("day")
-        history = scd2_merge(history, todays, day)
-        if i == len(days) // 2:
-            history = scd2_merge(history, todays, day)
+    days = sorted(r[0] for r in log.select("dt").distinct().collect())
+    for i, day in enumerate([*days[:9], *days[8:]]):
+        history = merge_landed_changes(history, log.where(F.col("dt") <= day), log.where(F.col("dt") == day))
         path = os.path.join(workdir, f"history/v={i}")
         history.write.parquet(path)
         history = spark.read.parquet(path)
     assert rows(history, want.columns) == rows(want)
 
 
+def test_late_record_takes_its_place_in_the_history(spark):
+    def record(day, name):
+        return ("u", None, (1, name), day * 86_400_000, "d")
+
+    image = "struct<id: bigint, login_name: string>"
+    made = spark.createDataFrame([record(19800, "a"), record(19810, "c"), record(19805, "b")],
+                                 f"op string, before {image}, after {image}, ts bigint, dt string")
+    log = made.withColumns({side: F.from_json(F.to_json(side), MEMBER_ROW) for side in ("before", "after")})
+    on_time = log.where("after.login_name != 'b'")
+    merged = merge_landed_changes(members.history_of(on_time), log, log.where("after.login_name = 'b'"))
+    spans = [(r["login_name"], (r["end_date"] - r["start_date"]).days) for r in merged.orderBy("start_date").collect()]
+    assert [name for name, _ in spans] == ["a", "b", "c"] and [days for _, days in spans[:2]] == [4, 4]
+
+
 def test_to_date_increments_equal_full_recompute(spark, workdir):
     root = data_dir("sf0.01")
     full = logistics_reports.dispatch_to_date(spark, root)
