@@ -8,7 +8,8 @@ groups of 3 hashes make 81 tables from 54 hashes instead of 486.
 
 Every link is confirmed on the full shingle sets. Documents with one and the
 same set are folded into one before the search. In a bucket of many similar
-documents, pairs are tried only between parts that aren't connected yet.
+documents, pairs are tried only between parts that aren't connected yet: first a
+few for each part, which connects most of them, then all that are left.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lamina.llm.common import read, saved, with_computed
@@ -26,7 +27,6 @@ from lamina.llm.components import connected_components
 
 GROUPS = 9  # in each of the two collections; their square is the number of tables
 ROWS = 3    # hashes in a group
-QUIET_ROUNDS = 2
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -125,19 +125,40 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 
 
 def _further_pairs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame:
-    """In each bucket, one node of every part with one of the largest part.
+    """In each bucket, one node of every part with one of the largest part and one of the next part.
 
-    The nodes differ from turn to turn, so that a part that is similar to only
-    some nodes of another meets them.
+    The nodes and the order of the parts differ from turn to turn, so that a part
+    that is similar to only some nodes of another meets them.
     """
     lot = F.xxhash64(F.lit(turn), "key", "node")
-    held = (members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-            .groupBy("key", "part").agg(F.count("*").alias("n"), F.min_by("node", lot).alias("node")))
+    held = (_with_parts(members, parts).groupBy("key", "part")
+            .agg(F.count("*").alias("n"), F.min_by("node", lot).alias("node")))
     top = held.groupBy("key").agg(
         F.count("*").alias("parts"),
         F.max(F.struct("n", F.xxhash64(F.lit(turn), "key", "part").alias("lot"), "part", "node")).alias("top"))
-    return (held.join(top.where("parts > 1"), "key").where("part != top.part")
-            .select(F.greatest("node", "top.node").alias("a"), F.least("node", "top.node").alias("b")).distinct())
+    following = F.lead("node").over(Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "part"), "part"))
+    return (held.join(top.where("parts > 1"), "key").withColumn("next", following)
+            .select("node", F.explode(F.array("top.node", "next")).alias("other")).where("node != other")
+            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+
+
+def _remaining_pairs(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """All pairs of nodes that share a bucket and are in different parts.
+
+    The nodes outside a bucket's largest part are joined with the whole bucket,
+    so the pairs inside a large part are never made.
+    """
+    held = saved(_with_parts(members, parts).select("key", "node", "part"), "parts-of-buckets")
+    top = (held.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
+           .agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("top")).where("parts > 1"))
+    small = held.join(top, "key").where("part != top")
+    others = held.select("key", F.col("node").alias("other"), F.col("part").alias("other_part"))
+    return (small.join(others, "key").where("part != other_part and (other_part = top or node > other)")
+            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+
+
+def _with_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    return members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
 
 
 def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -149,8 +170,10 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     share a doc_id count as one document. A row without doc_id is linked with
     nothing and has no component. An empty table gives no rows.
 
-    The search goes on until all pairs of unconnected parts that share a bucket
-    were compared, or two turns in a row found no link.
+    All pairs of documents that share a bucket are compared, except those that
+    other links connect already. Two documents that overlap by just 80 percent
+    share a bucket with a probability of 99.7 percent, more similar ones almost
+    always.
     """
     sketches = saved(signatures(docs.select("doc_id", "text"), size).drop("text"), "sketches")
     usable = sketches.where("doc_id is not null and n_shingles > 0")
@@ -163,24 +186,19 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = saved(docs.select(F.col("doc_id").alias("node"), "text").where(F.col("text").isNotNull())
                   .join(members.select("node").distinct(), "node"), "texts")
 
-    parts = tested = None
-    turn = quiet = 0
-    while True:
-        pairs = _first_pairs(members) if parts is None else _further_pairs(members, parts, turn).join(
-            tested, ["a", "b"], "left_anti")
-        results = saved(_confirmed(pairs, texts, size, percent), "pairs")
-        tested = results.select("a", "b") if tested is None else tested.unionByName(results.select("a", "b"))
+    results = saved(_confirmed(_first_pairs(members), texts, size, percent), "pairs")
+    tested = results.select("a", "b")
+    parts = connected_components(results.where("linked"))
+    turn, last = 1, False
+    while not last:
+        # Once a turn finds no link, few pairs of parts are left to be linked, and all are compared.
+        last = turn > 1 and links.isEmpty()
+        pairs = _remaining_pairs(members, parts) if last else _further_pairs(members, parts, turn)
+        results = saved(_confirmed(pairs.join(tested, ["a", "b"], "left_anti"), texts, size, percent), "pairs")
+        tested = tested.unionByName(results.select("a", "b"))
         links = results.where("linked").select("a", "b")
-        if parts is None:
-            parts = connected_components(links)
-        else:
-            if results.isEmpty():
-                break
-            quiet = quiet + 1 if links.isEmpty() else 0
-            if quiet == QUIET_ROUNDS:
-                break
-            if not quiet:
-                parts = _merged(parts, links)
+        if not links.isEmpty():
+            parts = _merged(parts, links)
         turn += 1
     return _with_components(sketches, first, parts)
 

@@ -105,6 +105,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sum(got[k][1] != part[k] for k in part) <= 2
 
 
+def test_small_parts_beside_a_large_one_are_linked(spark):
+    common = [f"w{i}" for i in range(100)]
+    # Neighbours in the group are similar, and each holds the common words and 28 more: too many for the last two texts.
+    group = [(i, " ".join([*common, *(f"x{k}" for k in range(4 * i, 4 * i + 28))])) for i in range(300)]
+    small = [(i, " ".join([*common, f"y{i}"])) for i in (1000, 1001)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_components(frame(spark, group + small), size=1).collect()}
+    assert got == {i: 0 for i in range(300)} | {1000: 1000, 1001: 1000}
+
+
 def test_shards_fit_and_only_large_ones_split(spark):
     rng = random.Random(3)
     docs = [(i, "x" * rng.randint(0, 90)) for i in range(300)] + [(7, "y" * 40)] * 200 + [(1000, "z" * 5000)]
