@@ -182,12 +182,16 @@ def test_alignment_recurses_between_anchors():
     assert license_scan.align(list("axbxc"), list("zaxbyxc")) == [(0, 1), (1, 2), (2, 3), (3, 5), (4, 6)]
 
 
-def test_backoff_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("docs", [
+    [(1, "a b a c"), (2, "A b d"), (3, "a"), (4, None)],
+    [(1, "long " * 300_000), (2, "rare words"), (3, "other ones"), (4, None)],
+])
+def test_backoff_scores_equal_brute_force(spark, docs):
     import math
-    docs = [(1, "a b a c"), (2, "A b d"), (3, "a"), (4, None)]
     words = {i: (t or "").lower().split() for i, t in docs}
     single = Counter(w for own in words.values() for w in own)
-    single[None], total = 4, 8
+    total = sum(single.values())
+    single[None] = 4
     pairs = {i: list(zip([None, *own], own)) for i, own in words.items()}
     count, where = Counter(p for own in pairs.values() for p in own), Counter(p for own in pairs.values() for p in set(own))
     for r in language_model.score_documents(frame(spark, docs)).collect():
