@@ -4,7 +4,7 @@ A notice's words are aligned with a stretch of the text: words that occur once
 in both are anchors, the longest run of anchors in the same order stays, and
 the gaps between them are aligned in the same way. Coverage is the share of the
 notice's words that end up aligned, so missing, changed and added words cost
-only themselves.
+only themselves, unless they are words or versions that tell licenses apart.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.llm.common import read, with_computed
-from lamina.llm.license_templates import LICENSE_TEMPLATES
+from lamina.llm.license_templates import LICENSE_TEMPLATES, TELLING_WORDS
 
 _WORD = regex.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
@@ -64,28 +64,42 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _plain(word: str) -> str:
+    """Versions in one form: v2.0 and 2.0 are 2."""
+    if word[0] == "v" and word[1:2].isdigit():
+        word = word[1:]
+    return word.removesuffix(".0")
+
+
+def _telling(words: list[str]) -> list[str]:
+    return [w for w in words if w in TELLING_WORDS]
+
+
 class LicenseScanner:
     def __init__(self, templates: list[tuple[str, str]], min_coverage: float) -> None:
         self.min_coverage = min_coverage
-        self.templates = [(name, words) for name, text in templates if (words := _WORD.findall(text.lower()))]
-        self.known = {w for _, words in self.templates for w in words}
+        self.templates = [(name, words, {w for w in words if w in TELLING_WORDS or w[0].isdigit()}, Counter(words))
+                          for name, text in templates if (words := [_plain(w) for w in _WORD.findall(text.lower())])]
+        self.known = {w for _, words, _, _ in self.templates for w in words}
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """(license, coverage, first character, end) of every notice, without overlaps of one license."""
+        """(license, coverage, first character, end) of every notice; where some overlap, of the best-aligned one."""
         words, spans = [], []
         places: dict[str, list[int]] = defaultdict(list)
         for m in _WORD.finditer(text.lower()):
-            word = m[0]
+            word = _plain(m[0])
             if word in self.known:
                 places[word].append(len(words))
             words.append(word)
             spans.append(m.span())
         found = []
-        for name, template in self.templates:
+        for name, template, needed, counts in self.templates:
+            if not needed <= places.keys():
+                continue
             # A notice may lack some words, so it holds at least one of any more than that.
             lacking = int((1 - self.min_coverage) * len(template) + 1e-9)
             rare, left = [], lacking + 1
-            for word, n in sorted(Counter(template).items(), key=lambda x: (len(places.get(x[0], ())), -x[1])):
+            for word, n in sorted(counts.items(), key=lambda x: (len(places.get(x[0], ())), -x[1])):
                 rare.append(word)
                 left -= n
                 if left <= 0:
@@ -98,12 +112,14 @@ class LicenseScanner:
                     continue
                 stretch = words[start:at + len(template) - offset + slack]
                 pairs = align(template, stretch)
-                if len(pairs) >= self.min_coverage * len(template) and pairs[-1][1] - pairs[0][1] < len(template) + slack:
+                if (len(pairs) >= self.min_coverage * len(template) and pairs[-1][1] - pairs[0][1] < len(template) + slack
+                        and needed <= {template[i] for i, _ in pairs}
+                        and _telling(stretch[pairs[0][1]:pairs[-1][1] + 1]) == _telling(template)):
                     first, tried = start + pairs[0][1], start + pairs[-1][1]
-                    found.append((name, len(pairs) / len(template), spans[first][0], spans[tried][1]))
+                    found.append((len(pairs), (name, len(pairs) / len(template), spans[first][0], spans[tried][1])))
         best: list[tuple[str, float, int, int]] = []
-        for hit in sorted(found, key=lambda h: (h[0], h[2] - h[3], h[2])):
-            if not any(hit[0] == b[0] and hit[2] < b[3] and b[2] < hit[3] for b in best):
+        for _, hit in sorted(found, key=lambda h: (-h[0], -h[1][1], h[1][2], h[1][0])):
+            if not any(hit[2] < b[3] and b[2] < hit[3] for b in best):
                 best.append(hit)
         return sorted(best, key=lambda h: (h[2], h[0]))
 
@@ -114,7 +130,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = LICENSE_TE
 
     A notice counts if at least ``min_coverage`` of its words are aligned. Case
     and punctuation don't matter; start and end are characters of the lower-cased
-    text. Longer notices of a license win over shorter ones inside them, and
+    text. Where notices overlap, the one with most aligned words counts, and
     every repeat of a notice is reported. NULL and empty texts have none. An
     existing column ``notices`` is replaced, others pass through.
     """

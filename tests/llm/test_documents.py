@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 import sentencepiece
 
-from lamina.llm import (decontaminate, language_id, language_model, license_scan, line_dedup, near_duplicates,
-                        piece_encoding, sharding)
+from lamina.llm import (decontaminate, language_id, language_model, license_scan, license_templates, line_dedup,
+                        near_duplicates, piece_encoding, sharding)
 
 SCHEMA = "doc_id long, text string, lang string, node string, pair string"
 ODD = [(None, None), (None, "no id"), (1, ""), (2, " \n\t "), (3, "12 34!"), (4, "Ünïcode ▁ words"), (5, "same"),
@@ -178,6 +178,22 @@ def test_license_notices_with_changed_words(spark):
     assert [len(got[i]) for i in (2, 3, 4)] == [0, 2, 0]
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("Released under the ISC License", "ISC"), ("Licensed under the BSD 2-Clause License", "BSD-2-Clause"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    *((text, name) for name, text in license_templates.LICENSE_TEMPLATES),
+])
+def test_license_variants_are_told_apart(text, expected):
+    scanner = license_scan.LicenseScanner(license_templates.LICENSE_TEMPLATES, 0.8)
+    assert [hit[0] for hit in scanner.scan(text)] == [expected]
+
+
 def test_alignment_recurses_between_anchors():
     assert license_scan.align(list("axbxc"), list("zaxbyxc")) == [(0, 1), (1, 2), (2, 3), (3, 5), (4, 6)]
 
