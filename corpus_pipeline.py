@@ -19,9 +19,13 @@ from lamina.llm.piece_encoding import default_model, encode_texts
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language: no text, or no letter in it."""
+    """Drop documents without text in a language: no text, or no letter in it.
+
+    Documents without a language get the one that their text is found to be in.
+    """
     found = identify_language(docs, fit_language_network(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).withColumn(
+        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 import sentencepiece
 
+import corpus_pipeline
 from lamina.llm import (decontaminate, language_id, language_model, license_scan, license_templates, line_dedup,
                         near_duplicates, piece_encoding, sharding)
 
@@ -169,6 +170,14 @@ def test_language_of_unseen_texts(spark):
     assert all(r.lang_pred == r.lang for r in language_id.identify_language(unseen, net).collect())
 
 
+def test_missing_languages_are_filled(spark):
+    words = {"en": "the and with house", "de": "der und mit haus"}
+    rows = [(i, " ".join([words[lang]] * 5), lang if i < 100 else None, "", "")
+            for i, lang in enumerate(itertools.islice(itertools.cycle(words), 104))]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: "de" if i % 2 else "en" for i in range(104)}
+
+
 def test_license_notices_with_changed_words(spark):
     docs = [(1, "Text. Licensed under the Apache Licence, Version 2.0. More text."), (2, "the MIT press released a license"),
             (3, "Released under the MIT License.\nReleased under the MIT License."), (4, "All rights reserved.")]
