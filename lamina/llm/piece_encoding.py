@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.llm.common import read, with_computed
-from lamina.llm.piece_model import piece_model
+from lamina.llm.piece_model import PieceModel, piece_model
+from lamina.llm.word_hashes import text_blocks
 
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_CHARS = 32_000_000
+BATCH_CHARS = 4_000_000
 IDS = ("array<int>", pa.list_(pa.int32()))
 
 
@@ -23,51 +24,62 @@ def default_model() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], MODEL_FILE).read_bytes()
 
 
-def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+class EncodedBlock:
+    """The ids of a block of texts; each distinct word is encoded once."""
+
+    def __init__(self, pieces: PieceModel, texts: list[str | None]) -> None:
+        self.pieces, self.texts = pieces, texts
+        number: dict[str, int] = {}
+        self.words = [np.array([number.setdefault(w, len(number)) for w in pieces.words(t or "")], np.int64) for t in texts]
+        order = sorted(number)
+        self.ids_of: list[list[int]] = [[]] * len(number)
+        for word, own in zip(order, pieces.encode_words(order)):
+            self.ids_of[number[word]] = own
+
+    def ids(self) -> pa.Array:
+        sizes = np.array([len(x) for x in self.ids_of] + [0], np.int64)
+        flat = np.array([i for own in self.ids_of for i in own], np.int32)
+        starts = np.cumsum(sizes) - sizes
+        # Copy each word's run of ids to the places where the word stands.
+        words = np.concatenate([*self.words, np.array([], np.int64)])
+        runs = sizes[words]
+        ends = np.cumsum(runs)
+        values = flat[np.arange(runs.sum()) + np.repeat(starts[words] - ends + runs, runs)]
+        borders = np.concatenate([[0], ends])[np.cumsum([0] + [len(x) for x in self.words])]
+        return pa.ListArray.from_arrays(
+            pa.array(borders, pa.int32()), pa.array(values, pa.int32()),
+            mask=pa.array([t is None for t in self.texts], pa.bool_()))
+
+    def restored(self) -> list[bool]:
+        """Whether decoding the ids of each text gives it again; each distinct word is decoded once."""
+        surface = [self.pieces.surface_of(own) for own in self.ids_of]
+        return [text is None or self.pieces.text_of(b"".join(map(surface.__getitem__, own.tolist()))) == text
+                for text, own in zip(self.texts, self.words)]
+
+
+def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "ids", restored: str | None = None) -> DataFrame:
     """Add column ``ids`` with the ids of ``text``, as the SentencePiece library gives them.
 
     NULL stays NULL, an empty text has no ids. Any text can be encoded:
-    characters without a piece become bytes. An existing column of that name is
-    replaced, others pass through. Words are encoded once for every 32 million
+    characters without a piece become bytes. With ``restored``, a column of that name
+    says whether decoding the ids gives the text again. Existing columns of these names
+    are replaced, others pass through. Words are encoded once for every four million
     characters, however often they occur there.
     """
     def make():
         pieces = piece_model(model)
 
-        def encoded(texts: list[str | None]) -> pa.Array:
-            number: dict[str, int] = {}
-            where = [np.array([number.setdefault(w, len(number)) for w in pieces.words(t or "")], np.int64)
-                     for t in texts]
-            order = sorted(number)
-            ids_of: list[list[int]] = [[]] * len(number)
-            for word, own in zip(order, pieces.encode_words(order)):
-                ids_of[number[word]] = own
-            sizes = np.array([len(x) for x in ids_of] + [0], np.int64)
-            flat = np.array([i for own in ids_of for i in own], np.int32)
-            starts = np.cumsum(sizes) - sizes
-            # Copy each word's run of ids to the places where the word stands.
-            words = np.concatenate([*where, np.array([], np.int64)])
-            runs = sizes[words]
-            ends = np.cumsum(runs)
-            values = flat[np.arange(runs.sum()) + np.repeat(starts[words] - ends + runs, runs)]
-            borders = np.concatenate([[0], ends])[np.cumsum([0] + [len(x) for x in where])]
-            return pa.ListArray.from_arrays(
-                pa.array(borders, pa.int32()), pa.array(values, pa.int32()),
-                mask=pa.array([t is None for t in texts], pa.bool_()))
-
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-            texts = batch.column(text).to_pylist()
-            cuts, size = [0], 0
-            for i, t in enumerate(texts):
-                if size > BATCH_CHARS:
-                    cuts.append(i)
-                    size = 0
-                size += len(t or "")
-            cuts.append(len(texts))
-            return {ids: pa.concat_arrays([encoded(texts[a:b]) for a, b in zip(cuts, cuts[1:])])}
+            found, same = [pa.array([], IDS[1])], [pa.array([], pa.bool_())]
+            for block in text_blocks(batch.column(text), BATCH_CHARS):
+                encoded = EncodedBlock(pieces, block)
+                found.append(encoded.ids())
+                if restored:
+                    same.append(pa.array(encoded.restored(), pa.bool_()))
+            return {ids: pa.concat_arrays(found)} | ({restored: pa.concat_arrays(same)} if restored else {})
         return compute
 
-    return with_computed(df, {ids: IDS}, make)
+    return with_computed(df, {ids: IDS} | ({restored: ("boolean", pa.bool_())} if restored else {}), make)
 
 
 def decode_ids(df: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -93,6 +105,5 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     model = default_model()
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
-    both = decode_ids(encode_texts(docs, model), model, text="decoded")
-    return both.select("doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    return encode_texts(docs, model, restored="restored").select(
+        "doc_id", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"), "restored")

@@ -23,13 +23,13 @@ _MARKED = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class _Answers(dict):
-    """Answers of a function, kept for the most recent million questions or fewer."""
+    """Answers of a function, kept for the most recent 200,000 questions or fewer."""
 
     def __init__(self, function: Callable[[tuple[str, str]], bool]) -> None:
         self.function = function
 
     def __missing__(self, question: tuple[str, str]) -> bool:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         answer = self[question] = self.function(question)
         return answer
@@ -121,7 +121,13 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``. Bytes that aren't valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.surface.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+        return self.text_of(self.surface_of(ids))
+
+    def surface_of(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.surface.__getitem__, ids))
+
+    def text_of(self, surface: bytes) -> str:
+        return surface.decode(errors="replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)

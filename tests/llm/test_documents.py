@@ -155,7 +155,9 @@ def test_piece_ids_equal_the_library(spark):
     rng = random.Random(5)
     texts = ["", " ", "  two  spaces ", "aaaaaaaaaaaaaaaaaaa", "x\ty\nz", "日本語 \U0001f600 ﬁ", "=====---- 1000000000",
              *("".join(rng.choices("theinga  n.é\n", k=50)) for _ in range(200))]
-    both = piece_encoding.decode_ids(piece_encoding.encode_texts(frame(spark, enumerate(texts)), model), model, text="back")
+    encoded = piece_encoding.encode_texts(frame(spark, enumerate(texts)), model, restored="same")
+    assert encoded.where("not same").isEmpty()
+    both = piece_encoding.decode_ids(encoded, model, text="back")
     for r in both.collect():
         assert (r.ids, r.back) == (library.encode(texts[r.doc_id]), texts[r.doc_id])
 
