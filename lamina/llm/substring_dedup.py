@@ -207,15 +207,16 @@ def _repeated_parts(texts: DataFrame, window: int, anchor_words: int, max_kinds:
     Those are the windows of anchors with more than ``max_kinds`` different spans.
     """
     places = saved(_anchored(texts, window, anchor_words), "spans")
-    often = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = saved(places.join(often, "anchor"), "repeated-anchors")
+    often = saved(places.groupBy("anchor").count().where("count > 1").select("anchor"), "often")
+    # Merge joins work alike at every size, and a frequent anchor is split over tasks.
+    places = saved(places.join(often.hint("merge"), "anchor"), "repeated-anchors")
     spans = saved(places.groupBy("anchor", "span").agg(
         F.count("*").alias("times"), F.min(F.struct("text_id", "start", "size")).alias("first")), "distinct-spans")
     crowded = saved(spans.groupBy("anchor").count().where(F.col("count") > max_kinds).select("anchor"), "crowded-anchors")
     if not crowded.isEmpty():
         spans = spans.join(crowded, "anchor", "left_anti")
     found = saved(_matched(_passages(texts, spans, window), window, shard_words), "repeated-spans")
-    parts = places.join(found, ["anchor", "span"]).select("text_id", "start", F.explode("parts").alias("part")).select(
+    parts = places.join(found.hint("merge"), ["anchor", "span"]).select("text_id", "start", F.explode("parts").alias("part")).select(
         "text_id", (F.col("start") + F.col("part.start")).alias("start"), (F.col("start") + F.col("part.end")).alias("end"))
     return parts, places.join(crowded, "anchor").select("text_id", "start", "size")
 
