@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lamina.config import OPEN_END
+from lamina.sources.keyed import replace_keys, with_stored_days
 
 
 def scd2_init(snapshot: DataFrame, start: dt.date) -> DataFrame:
@@ -30,28 +31,12 @@ def milestone_backfill(snapshot: DataFrame, status_col: str, ordered: Sequence[s
             .withColumn("event_time", time_col))
 
 
-def merge_accumulating(spark, path: str, changed: DataFrame, key: str, end_col: str,
-                       staging: str, open_end: dt.date = OPEN_END) -> None:
-    """Daily merge of an accumulating snapshot stored by ``end_col`` partitions.
+def merge_accumulating(path: str, changed: DataFrame, key: str, end_col: str, staging: str) -> None:
+    """Daily merge of an accumulating snapshot stored by ``end_col``, with an open partition for unfinished rows.
 
-    ``changed`` holds the recomputed rows of every key touched today. Each
-    touched partition (the open one and every end day a changed row lands
-    in) is rebuilt from its current rows minus the changed keys plus the
-    changed rows that belong to it, so finished rows leave the open
-    partition, late rows join their day without dropping its other rows, and
-    re-running a day changes nothing. The rebuilt partitions are written to
-    ``staging`` first, because a table cannot be overwritten while it is read.
+    ``changed`` holds the recomputed rows of every key touched today. Each one leaves
+    the partition it was in, also when that becomes empty, and joins the one of its
+    end day. Running a day again changes nothing. ``staging`` is a folder that doesn't
+    exist yet.
     """
-    from lamina.sources.writers import stored_table, write_partitions
-    # End days of the changed rows: bounded by the calendar, not by the data.
-    days = {r[0] for r in changed.select(end_col).distinct().collect()} | {open_end}
-    stored = stored_table(spark, path)
-    if stored is None:
-        rebuilt = changed
-    else:
-        # A changed row also leaves the end day that it had before.
-        days |= {r[0] for r in stored.join(changed.select(key), key, "left_semi").select(end_col).distinct().collect()}
-        current = stored.where(F.col(end_col).isin(list(days)))
-        rebuilt = current.join(changed.select(key), key, "left_anti").unionByName(changed.select(current.columns))
-    rebuilt.write.mode("overwrite").parquet(staging)
-    write_partitions(spark.read.parquet(staging), path, end_col)
+    replace_keys(path, with_stored_days(path, changed, [key], end_col), [key], end_col, staging)

@@ -64,9 +64,12 @@ def live_cargo_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def live_cargo(spark: SparkSession, root: str) -> DataFrame:
     """Latest live version per cargo line (greatest update_time, NULL lowest)."""
-    rows = read_table(spark, root, "cargo_lines").where(F.col("is_deleted") == "0")
-    kept = latest_version(rows, "id", version_order())
-    return kept.withColumn("waybill_id", F.col("order_id").try_cast("bigint"))
+    return latest_cargo(live_cargo_rows(spark, root))
+
+
+def latest_cargo(rows: DataFrame) -> DataFrame:
+    """The latest version of each cargo line among live ones."""
+    return latest_version(rows, "id", version_order())
 
 
 def order_type_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -118,14 +121,19 @@ def region_names(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
 
 def finished_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Finished trips: latest version of live arrived trips with an end time.
-
-    Adds start/end millis, duration_sec, planned end, is_late and finish_day.
-    """
+    """Finished trips: latest version of live arrived trips with an end time, with their times."""
     raw = (read_table(spark, root, "trips")
            .where((F.col("is_deleted") == "0") & (F.col("status") == TRIP_ARRIVED)
                   & F.col("actual_end_time").isNotNull()))
-    trips = latest_version(raw, "id", version_order())
+    return with_trip_times(latest_trips(raw))
+
+
+def latest_trips(rows: DataFrame) -> DataFrame:
+    return latest_version(rows, "id", version_order())
+
+
+def with_trip_times(trips: DataFrame) -> DataFrame:
+    """Add start/end millis, duration_sec, planned end, is_late and finish_day."""
     start = F.col("actual_start_time").try_cast("bigint")
     end = F.col("actual_end_time").try_cast("bigint")
     planned = start + F.col("estimated_time") * F.lit(60_000)
@@ -138,7 +146,10 @@ def finished_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def kept_scans(spark: SparkSession, root: str) -> DataFrame:
     """Latest live version of each depot scan (update_time, then status code)."""
-    rows = read_table(spark, root, "depot_scans").where(F.col("is_deleted") == "0")
+    return latest_scans(read_table(spark, root, "depot_scans").where(F.col("is_deleted") == "0"))
+
+
+def latest_scans(rows: DataFrame) -> DataFrame:
     return latest_version(rows, "id", version_order(F.col("status").try_cast("bigint")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lamina.config import DEFAULT_RUN_DATE, DEFAULT_SPAN_START, OPEN_END
@@ -148,13 +148,16 @@ def waybill_stage_lines(spark: SparkSession, root: str, stage: str) -> DataFrame
     stage; names are masked and the cargo type decoded.
     """
     events = _stage_events(spark, root, stage)
-    cargo = lc.live_cargo(spark, root)
-    names = lc.code_names(spark, root)
+    return stage_lines(lc.live_cargo(spark, root).join(events, "waybill_id"), lc.code_names(spark, root))
+
+
+def stage_lines(lines: DataFrame, names: DataFrame, *also: str) -> DataFrame:
+    """The fact columns of cargo lines with ``ts`` and ``after`` of a stage record; ``also`` names more to keep."""
     a = "after."
-    return (cargo.join(events, "waybill_id")
+    return (lines
             .join(names, F.col("cargo_type") == F.col("code"), "left")
             .select(
-                F.col("id").alias("cargo_id"), "waybill_id", "cargo_type",
+                *also, F.col("id").alias("cargo_id"), "waybill_id", "cargo_type",
                 F.col("code_name").alias("cargo_type_name"), "weight",
                 F.col(a + "order_no").alias("order_no"),
                 F.col(a + "sender_district_id").alias("sender_district_id"),
@@ -239,8 +242,13 @@ def waybill_process_snapshot(spark: SparkSession, root: str,
 
 def trip_finish_facts(spark: SparkSession, root: str) -> DataFrame:
     """Finished trips with duration, planned arrival, masked drivers and hashed plate."""
-    t = lc.finished_trips(spark, root)
-    return t.select(
+    return trip_facts(lc.finished_trips(spark, root))
+
+
+def trip_facts(trips: DataFrame, *also: str | Column) -> DataFrame:
+    """The fact columns of trips with their times; ``also`` gives more columns."""
+    return trips.select(
+        *also,
         F.col("id").alias("trip_id"), "shift_id", "line_id", "start_org_id", "end_org_id",
         "truck_id", "driver1_emp_id", "driver2_emp_id",
         mask_first_char(F.col("driver1_name")).alias("driver1_name_masked"),
@@ -256,9 +264,17 @@ def trip_finish_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _depot_fact(spark: SparkSession, root: str, time_col: str, emp_col: str, prefix: str) -> DataFrame:
-    scans = lc.kept_scans(spark, root).where(F.col(time_col).isNotNull())
+    return depot_facts(lc.kept_scans(spark, root), time_col, emp_col, prefix)
+
+
+def depot_facts(scans: DataFrame, time_col: str, emp_col: str, prefix: str, *also: str) -> DataFrame:
+    """The scans with a time in ``time_col``; ``prefix`` starts the names of the time, employee and day columns.
+
+    ``also`` names more columns to keep.
+    """
     millis = F.col(time_col).try_cast("bigint")
-    return scans.select(
+    return scans.where(F.col(time_col).isNotNull()).select(
+        *also,
         F.col("id").alias("scan_id"), F.col("order_id").alias("waybill_id"), "org_id",
         millis_text_to_instant(F.col(time_col)).alias(f"{prefix}_time"),
         F.col(emp_col).alias(f"{prefix}_emp_id"),

@@ -22,6 +22,7 @@ from lamina.functions import (
     valid_phone,
 )
 from lamina.operators.changes import delete_then_update_create_read, live_state, op_rank
+from lamina.sources.keyed import insert_missing, replace_keys, with_stored_days
 from lamina.sources.tables import read_table
 
 
@@ -46,10 +47,9 @@ def member_first_seen(spark: SparkSession, root: str) -> DataFrame:
     return first_images(member_changes(spark, root))
 
 
-def load_first_seen(table, changes: DataFrame) -> int:
-    """Insert the first images of members not yet in ``table`` (a ``VersionedTable``);
-    rows already there are never replaced."""
-    return table.insert_missing(first_images(changes), ["member_id"])
+def load_first_seen(path: str, changes: DataFrame) -> None:
+    """Append the first images of members that the table at ``path`` doesn't hold yet."""
+    insert_missing(path, first_images(changes), ["member_id"])
 
 
 def first_images(changes: DataFrame) -> DataFrame:
@@ -119,18 +119,22 @@ def member_history(spark: SparkSession, root: str, span_start: dt.date = DEFAULT
     return history_of(member_changes(spark, root), span_start)
 
 
-def merge_landed_changes(history: DataFrame, changes: DataFrame, landed: DataFrame,
-                         span_start: dt.date = DEFAULT_SPAN_START) -> DataFrame:
-    """The member history after the records ``landed`` arrived.
+def merge_landed_changes(path: str, changes: DataFrame, landed: DataFrame, staging: str,
+                         span_start: dt.date = DEFAULT_SPAN_START) -> list[dt.date]:
+    """Bring the member history at ``path`` up to date after the records ``landed`` arrived.
+
+    The history is stored by end date, with the current versions in the open
+    partition. Only partitions that change are written; returns their end dates.
 
     ``changes`` is the log so far, ``landed`` included. Only members with landed
     records get new versions, but from all their records. A record that lands
     days after its change thus takes its place between older versions, and
-    merging a day again changes nothing.
+    merging a day again changes nothing. ``staging`` is a folder that doesn't exist yet.
     """
     touched = landed.select(F.col("after.id").alias("member_id")).distinct()
     theirs = changes.join(touched, F.col("after.id") == F.col("member_id"), "left_semi")
-    return history.join(touched, "member_id", "left_anti").unionByName(history_of(theirs, span_start))
+    versions = with_stored_days(path, history_of(theirs, span_start), ["member_id"], "end_date")
+    return replace_keys(path, versions, ["member_id"], "end_date", staging)
 
 
 def members_registered(spark: SparkSession, root: str) -> DataFrame:

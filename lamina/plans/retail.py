@@ -43,8 +43,12 @@ def order_headers_from(raw: DataFrame) -> DataFrame:
 
 def order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order lines joined to their header, with the four amounts."""
-    lines = read_table(spark, root, "trade_lines").dropDuplicates()
-    heads = order_headers(spark, root).select(
+    return lines_of_orders(read_table(spark, root, "trade_lines").dropDuplicates(), order_headers(spark, root))
+
+
+def lines_of_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that have a header, with its fields."""
+    heads = headers.select(
         F.col("id").alias("order_id"), "user_id", "province_id", "payment_status", "payment_type",
         F.col("pay_time").alias("header_pay_time"))
     t = utc_wall_clock_to_instant(F.col("create_time"))

@@ -12,7 +12,7 @@ from lamina.functions import millis_to_instant
 from lamina.operators.changes import delete_first_then_status, record_key, winning_records
 from lamina.session import scratch_path
 from lamina.sources.tables import MEMBER_ENVELOPE, WAYBILL_ENVELOPE, table_path
-from lamina.sources.writers import BucketedStateTable
+from lamina.sources.writers import path_exists
 from lamina.streaming import stream_path
 
 
@@ -25,36 +25,37 @@ def read_change_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(stream_path(path))
 
 
-def merge_stream_into_state(changes: DataFrame, state_root: str, checkpoint: str,
-                            schema: T.StructType, tie_breaks: Sequence[Column],
-                            buckets: int = 64) -> BucketedStateTable:
-    """Keep the winning record per key in a state table, one merge per micro-batch.
+def merge_stream_into_state(changes: DataFrame, state: str, checkpoint: str, tie_breaks: Sequence[Column]) -> None:
+    """Append the winning record per key of each micro-batch to the folder ``state``.
 
-    Each batch is merged only into the hash buckets its keys fall in (see
-    ``BucketedStateTable``); a batch id already committed (a replay after a
-    restart) is skipped. Merging is idempotent anyway: the winner of a key
-    depends only on the records, never on how they were batched. Tombstones
-    stay in the state, so late records cannot revive a deleted key.
+    The winner of a key is chosen among all batches when the state is read. It
+    depends only on the records, so a batch that is delivered twice, or a stream that
+    starts again without its checkpoint, changes nothing. Tombstones stay in the
+    state, so late records cannot revive a deleted key.
     """
-    spark = changes.sparkSession
-    table = BucketedStateTable(spark, state_root, schema, record_key(), buckets)
+    def add(batch: DataFrame, _: int) -> None:
+        winning_records(batch, tie_breaks).write.mode("append").parquet(state)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(record_key().isNotNull())
-        table.merge(keyed, batch_id, lambda old, new: winning_records(old.unionByName(new), tie_breaks))
-
-    (changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    (changes.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
-    return table
+
+
+def read_state(spark: SparkSession, state: str, schema: T.StructType, tie_breaks: Sequence[Column]) -> DataFrame:
+    """The winning record per key among all batches in ``state``.
+
+    Writing the result to a new folder, and going on from there, compacts the state.
+    """
+    if not path_exists(spark, state):
+        return spark.createDataFrame([], schema)
+    return winning_records(spark.read.schema(schema).parquet(state), tie_breaks)
 
 
 def current_waybills_from_stream(spark: SparkSession, path: str, work: str,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Run the waybill merge stream over ``path`` and return the current state."""
     stream = read_change_stream(spark, path, WAYBILL_ENVELOPE, files_per_batch)
-    table = merge_stream_into_state(stream, f"{work}/state", f"{work}/checkpoint",
-                                    WAYBILL_ENVELOPE, delete_first_then_status())
-    return waybill_state_view(table.read())
+    merge_stream_into_state(stream, f"{work}/state", f"{work}/checkpoint", delete_first_then_status())
+    return waybill_state_view(read_state(spark, f"{work}/state", WAYBILL_ENVELOPE, delete_first_then_status()))
 
 
 def waybill_state_view(state: DataFrame) -> DataFrame:

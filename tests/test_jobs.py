@@ -10,7 +10,7 @@ from lamina.plans import logistics_reports, members, publishing, retail, traffic
 from lamina.plans.members import member_changes, merge_landed_changes
 from lamina.sources import html, sync
 from lamina.sources.tables import MEMBER_ROW
-from lamina.sources.writers import VersionedTable, export_tsv
+from lamina.sources.writers import export_tsv, upsert_partitions
 from tests.compare import _key, _norm
 from tests.conftest import data_dir
 
@@ -22,41 +22,32 @@ def rows(df, cols=None):
 
 def test_null_safe_upsert_replaces_and_is_idempotent(spark, workdir):
     schema = "day string, page string, device string, views bigint"
-    table = VersionedTable(spark, os.path.join(workdir, "t"), spark.createDataFrame([], schema).schema)
+    path = f"{workdir}/t"
     first = spark.createDataFrame([("d1", "home", None, 5), ("d1", "home", "ios", 2)], schema)
-    table.upsert(first, ["day", "page", "device"])
     second = spark.createDataFrame([("d1", "home", None, 7), ("d2", "cart", None, 1)], schema)
-    table.upsert(second, ["day", "page", "device"])
-    table.upsert(second, ["day", "page", "device"])
-    assert rows(table.read()) == rows(spark.createDataFrame(
+    for i, new in enumerate((first, second, second)):
+        upsert_partitions(spark, path, new, ["day", "page", "device"], "day", f"{workdir}/{i}")
+    assert rows(spark.read.parquet(path), first.columns) == rows(spark.createDataFrame(
         [("d1", "home", None, 7), ("d1", "home", "ios", 2), ("d2", "cart", None, 1)], schema))
 
 
-def test_insert_missing_keeps_existing_rows(spark, workdir):
-    schema = "id bigint, v string"
-    table = VersionedTable(spark, os.path.join(workdir, "t"), spark.createDataFrame([], schema).schema)
-    table.insert_missing(spark.createDataFrame([(1, "old")], schema), ["id"])
-    table.insert_missing(spark.createDataFrame([(1, "new"), (2, "x")], schema), ["id"])
-    assert rows(table.read()) == [(1.0, "old"), (2.0, "x")]
-
-
 def test_daily_history_merges_equal_closed_form(spark, workdir):
     """Merging one landing day after another, late records included, gives the
     closed-form history; merging a day again changes nothing."""
     root = data_dir("sf0.001")
     log = member_changes(spark, root)
     want = members.member_history(spark, root)
-    history = spark.createDataFrame([], want.schema)
+    path = f"{workdir}/history"
     days = sorted(r[0] for r in log.select("dt").distinct().collect())
-    for i, day in enumerate([*days[:9], *days[8:]]):
-        history = merge_landed_changes(history, log.where(F.col("dt") <= day), log.where(F.col("dt") == day))
-        path = os.path.join(workdir, f"history/v={i}")
-        history.write.parquet(path)
-        history = spark.read.parquet(path)
-    assert rows(history, want.columns) == rows(want)
+    first = log.where(F.col("dt") <= days[-8])
+    merge_landed_changes(path, first, first, f"{workdir}/first")
+    for day in days[-7:]:
+        merge_landed_changes(path, log.where(F.col("dt") <= day), log.where(F.col("dt") == day), f"{workdir}/{day}")
+    assert merge_landed_changes(path, log, log.where(F.col("dt") == days[-1]), f"{workdir}/again") == []
+    assert rows(spark.read.parquet(path), want.columns) == rows(want)
 
 
-def test_late_record_takes_its_place_in_the_history(spark):
+def test_late_record_takes_its_place_in_the_history(spark, workdir):
     def record(day, name):
         return ("u", None, (1, name), day * 86_400_000, "d")
 
@@ -65,7 +56,9 @@ def test_late_record_takes_its_place_in_the_history(spark):
                                  f"op string, before {image}, after {image}, ts bigint, dt string")
     log = made.withColumns({side: F.from_json(F.to_json(side), MEMBER_ROW) for side in ("before", "after")})
     on_time = log.where("after.login_name != 'b'")
-    merged = merge_landed_changes(members.history_of(on_time), log, log.where("after.login_name = 'b'"))
+    merge_landed_changes(f"{workdir}/h", on_time, on_time, f"{workdir}/1")
+    merge_landed_changes(f"{workdir}/h", log, log.where("after.login_name = 'b'"), f"{workdir}/2")
+    merged = spark.read.parquet(f"{workdir}/h")
     spans = [(r["login_name"], (r["end_date"] - r["start_date"]).days) for r in merged.orderBy("start_date").collect()]
     assert [name for name, _ in spans] == ["a", "b", "c"] and [days for _, days in spans[:2]] == [4, 4]
 
@@ -167,23 +160,6 @@ def test_stored_weather_pages_give_seven_cards_each(spark):
     assert cards.groupBy("page_id").count().where("count != 7").isEmpty()
 
 
-def test_bucketed_state_rewrites_only_touched_buckets(spark, workdir):
-    from lamina.sources.writers import BucketedStateTable
-    schema = spark.createDataFrame([], "k bigint, v bigint").schema
-    table = BucketedStateTable(spark, os.path.join(workdir, "s"), schema, F.col("k"), buckets=8)
-
-    def newest(old, new):
-        return old.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
-
-    table.merge(spark.createDataFrame([(i, 0) for i in range(100)], schema), 0, newest)
-    table.merge(spark.createDataFrame([(5, 9)], schema), 1, newest)
-    table.merge(spark.createDataFrame([(5, 7), (6, 7)], schema), 1, newest)  # replayed batch id: skipped
-    commits = spark.read.parquet(os.path.join(workdir, "s", "_commits"))
-    assert commits.where("batch = 1").count() == 1
-    state = {r["k"]: r["v"] for r in table.read().collect()}
-    assert len(state) == 100 and state[5] == 9 and state[6] == 0
-
-
 def test_page_view_landing_sets_malformed_lines_aside(spark, workdir):
     from lamina.plans.applog import land_page_views
     # Made-up app-log lines for the test: one good view, a truncated line, a
@@ -226,9 +202,9 @@ def test_accumulating_snapshot_daily_merge_equals_full(spark, workdir):
         landed = raw.where(F.col("ds") <= day)
         touched = raw.where(F.col("ds") == day).select("id").distinct()
         changed = retail.trade_flow_rows(retail.order_headers_from(landed.join(touched, "id", "left_semi")))
-        merge_accumulating(spark, path, changed, "order_id", "partition_day", os.path.join(workdir, f"stage{i}"))
+        merge_accumulating(path, changed, "order_id", "partition_day", os.path.join(workdir, f"stage{i}"))
         if i == len(days) // 2:  # a re-run of the same day changes nothing
-            merge_accumulating(spark, path, changed, "order_id", "partition_day", os.path.join(workdir, f"again{i}"))
+            merge_accumulating(path, changed, "order_id", "partition_day", os.path.join(workdir, f"again{i}"))
     got = spark.read.parquet(path)
     want = retail.trade_flow_snapshot(spark, root)
     assert rows(got, want.columns) == rows(want)
@@ -239,12 +215,12 @@ def test_first_seen_loads_keep_existing_rows(spark, workdir):
     root = data_dir("sf0.001")
     log = spark.read.parquet(os.path.join(root, "member_log.parquet"))
     want = member_first_seen(spark, root)
-    table = VersionedTable(spark, os.path.join(workdir, "first"), want.schema)
+    table = os.path.join(workdir, "first")
     cut = log.agg(F.percentile_approx("ts", 0.5)).first()[0]
     load_first_seen(table, log.where(F.col("ts") <= cut))
     load_first_seen(table, log.where(F.col("ts") > cut))
     load_first_seen(table, log.where(F.col("ts") > cut))
-    assert rows(table.read(), want.columns) == rows(want)
+    assert rows(spark.read.parquet(table), want.columns) == rows(want)
 
 
 def test_text_readers_handle_bom_quotes_newlines_and_empty_fields(spark, workdir):
