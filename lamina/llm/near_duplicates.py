@@ -8,8 +8,9 @@ groups of 3 hashes make 81 tables from 54 hashes instead of 486.
 
 Every link is confirmed on the full shingle sets. Documents with one and the
 same set are folded into one before the search. In a bucket of many similar
-documents, pairs are tried only between parts that aren't connected yet: first a
-few for each part, which connects most of them, then all that are left.
+documents, pairs are tried only between parts that aren't connected yet, a few for
+each part, which connects most of them. What is then still apart is compared wherever
+two sets share one of their rarest shingles, so no link is left to chance.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from lamina.llm.common import read, saved, with_computed
 from lamina.llm.components import connected_components
+from lamina.llm.word_hashes import text_blocks
 
 GROUPS = 9  # in each of the two collections; their square is the number of tables
 ROWS = 3    # hashes in a group
+SLOTS = 1 << 16  # in which shingles are counted, to tell rare from frequent ones
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,18 +145,60 @@ def _further_pairs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame
             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
 
 
-def _remaining_pairs(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs of nodes that share a bucket and are in different parts.
+def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, node, n): the rarest shingles of each text's set of n, without those that no other set has among its own.
 
-    The nodes outside a bucket's largest part are joined with the whole bucket,
+    Put all shingles in one order. Sets that overlap by ``percent`` percent then share
+    one of the first n - n * percent / 100 + 1 of each. The order goes by how often
+    shingles occur, counted in a fixed number of slots, so that few sets share these.
+    """
+    def count(batches):
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                total += np.bincount(np.concatenate(shingle_hashes(block, size)) % np.uint64(SLOTS), minlength=SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(total)], ["slot", "n"])
+
+    often = np.zeros(SLOTS, np.int64)
+    for slot, n in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        often[slot] = n
+
+    def rarest(batches):
+        for batch in batches:
+            at = 0
+            for block in text_blocks(batch.column("text")):
+                sets = shingle_hashes(block, size)
+                first = [s[np.lexsort((s, often[s % np.uint64(SLOTS)]))[:len(s) + 1 - -(-percent * len(s) // 100)]] for s in sets]
+                counts = [len(x) for x in first]
+                nodes = batch.column("node")[at:at + len(block)].to_numpy(zero_copy_only=False)
+                at += len(block)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(nodes, counts), pa.int64()),
+                     pa.array(np.repeat([len(s) for s in sets], counts), pa.int64())], ["key", "node", "n"])
+
+    return _shared(texts.select("node", "text").mapInArrow(rarest, "key long, node long, n long"), "rare-shingles")
+
+
+def _shared(keyed: DataFrame, purpose: str) -> DataFrame:
+    """The rows whose key belongs to more than one node."""
+    keyed = keyed.repartition("key")
+    shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
+    return saved(keyed.join(shared.select("key"), "key"), purpose)
+
+
+def _remaining_pairs(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes in different parts that share a rare shingle and are about equally large.
+
+    The nodes outside a shingle's largest part are joined with all of its nodes,
     so the pairs inside a large part are never made.
     """
-    held = saved(_with_parts(members, parts).select("key", "node", "part"), "parts-of-buckets")
-    top = (held.groupBy("key", "part").agg(F.count("*").alias("n")).groupBy("key")
-           .agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("top")).where("parts > 1"))
+    held = saved(_with_parts(members, parts).select("key", "node", "n", "part"), "parts-of-shingles")
+    top = (held.groupBy("key", "part").agg(F.count("*").alias("many")).groupBy("key")
+           .agg(F.count("*").alias("parts"), F.max_by("part", F.struct("many", "part")).alias("top")).where("parts > 1"))
     small = held.join(top, "key").where("part != top")
-    others = held.select("key", F.col("node").alias("other"), F.col("part").alias("other_part"))
-    return (small.join(others, "key").where("part != other_part and (other_part = top or node > other)")
+    others = held.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
+    alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    return (small.join(others, "key").where(alike & F.expr("part != other_part and (other_part = top or node > other)"))
             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
 
 
@@ -170,30 +215,31 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     share a doc_id count as one document. A row without doc_id is linked with
     nothing and has no component. An empty table gives no rows.
 
-    All pairs of documents that share a bucket are compared, except those that
-    other links connect already. Two documents that overlap by just 80 percent
-    share a bucket with a probability of 99.7 percent, more similar ones almost
-    always.
+    All links count, except that documents which others connect already aren't
+    compared again.
     """
     sketches = saved(signatures(docs.select("doc_id", "text"), size).drop("text"), "sketches")
     usable = sketches.where("doc_id is not null and n_shingles > 0")
     first = usable.groupBy("set_id").agg(F.min("doc_id").alias("node"))
     folded = usable.groupBy("set_id").agg(F.min_by(F.struct("doc_id", "left", "right"), "doc_id").alias("s"))
     keyed = folded.select(F.col("s.doc_id").alias("node"), F.explode(F.flatten(F.transform(
-        "s.left", lambda x: F.transform("s.right", lambda y: F.xxhash64(x, y))))).alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
-    members = saved(keyed.join(shared.select("key"), "key"), "buckets")
-    texts = saved(docs.select(F.col("doc_id").alias("node"), "text").where(F.col("text").isNotNull())
-                  .join(members.select("node").distinct(), "node"), "texts")
+        "s.left", lambda x: F.transform("s.right", lambda y: F.xxhash64(x, y))))).alias("key"))
+    members = _shared(keyed, "buckets")
+    every_text = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").isNotNull())
+    texts = saved(every_text.join(members.select("node").distinct(), "node"), "texts")
 
     results = saved(_confirmed(_first_pairs(members), texts, size, percent), "pairs")
     tested = results.select("a", "b")
     parts = connected_components(results.where("linked"))
     turn, last = 1, False
     while not last:
-        # Once a turn finds no link, few pairs of parts are left to be linked, and all are compared.
+        # Once a turn finds no link, few pairs of parts are left to be linked.
         last = turn > 1 and links.isEmpty()
-        pairs = _remaining_pairs(members, parts) if last else _further_pairs(members, parts, turn)
+        if last:
+            rare = _rare_shingles(every_text.join(first.select("node"), "node", "left_semi"), size, percent)
+            pairs, texts = _remaining_pairs(rare, parts, percent), every_text
+        else:
+            pairs = _further_pairs(members, parts, turn)
         results = saved(_confirmed(pairs.join(tested, ["a", "b"], "left_anti"), texts, size, percent), "pairs")
         tested = tested.unionByName(results.select("a", "b"))
         links = results.where("linked").select("a", "b")

@@ -102,8 +102,14 @@ def test_near_duplicates_equal_brute_force(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id)
            for r in near_duplicates.link_components(frame(spark, docs), size=2).collect()}
     assert {k: n for k, (n, _) in got.items()} == {k: len(s) for k, s in sets.items()}
-    # A link between two texts that differ much may lie beyond the tables' reach.
-    assert sum(got[k][1] != part[k] for k in part) <= 2
+    assert {k: c for k, (_, c) in got.items()} == part
+
+
+def test_links_at_exactly_the_limit_are_found(spark):
+    docs = [(2 * g + i, " ".join(f"g{g}w{k}" for k in [*range(16), *range(16 + 2 * i, 18 + 2 * i)])) for g in range(400) for i in (0, 1)]
+    below = [(5000 + i, " ".join(f"b{k}" for k in [*range(15), *range(15 + 2 * i, 17 + 2 * i)])) for i in (0, 1)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.link_components(frame(spark, docs + below), size=1).collect()}
+    assert got == {i: i - i % 2 for i in range(800)} | {5000: 5000, 5001: 5001}
 
 
 def test_small_parts_beside_a_large_one_are_linked(spark):
