@@ -221,7 +221,7 @@ def _repeated_parts(texts: DataFrame, window: int, anchor_words: int, max_kinds:
     return parts, places.join(crowded, "anchor").select("text_id", "start", "size")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor_words: int = 8, max_kinds: int = 1000,
+def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor_words: int = 16, max_kinds: int = 5000,
                              shard_words: int = 100_000) -> DataFrame:
     """Add the text without the words of any repeated passage of ``window`` words or more.
 
