@@ -15,7 +15,7 @@ from lamina.llm.piece_model import PieceModel, piece_model
 from lamina.llm.word_hashes import text_blocks
 
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 16_000_000
 IDS = ("array<int>", pa.list_(pa.int32()))
 
 
@@ -63,7 +63,7 @@ def encode_texts(df: DataFrame, model: bytes, text: str = "text", ids: str = "id
     NULL stays NULL, an empty text has no ids. Any text can be encoded:
     characters without a piece become bytes. With ``restored``, a column of that name
     says whether decoding the ids gives the text again. Existing columns of these names
-    are replaced, others pass through. Words are encoded once for every four million
+    are replaced, others pass through. Words are encoded once for every sixteen million
     characters, however often they occur there.
     """
     def make():

@@ -23,13 +23,13 @@ _MARKED = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class _Answers(dict):
-    """Answers of a function, kept for the most recent 200,000 questions or fewer."""
+    """Answers of a function, kept for the most recent 500,000 questions or fewer."""
 
     def __init__(self, function: Callable[[tuple[str, str]], bool]) -> None:
         self.function = function
 
     def __missing__(self, question: tuple[str, str]) -> bool:
-        if len(self) >= 200_000:
+        if len(self) >= 500_000:
             self.clear()
         answer = self[question] = self.function(question)
         return answer
