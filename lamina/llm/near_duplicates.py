@@ -145,12 +145,13 @@ def _further_pairs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame
             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
 
 
-def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, node, n): the rarest shingles of each text's set of n, without those that no other set has among its own.
+def _rare_shingles(corpus: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, node, n): the rarest shingles of the set of n of each of ``texts``, without those that no other set has among its own.
 
     Put all shingles in one order. Sets that overlap by ``percent`` percent then share
     one of the first n - n * percent / 100 + 1 of each. The order goes by how often
-    shingles occur, counted in a fixed number of slots, so that few sets share these.
+    shingles occur in ``corpus``, counted in a fixed number of slots, so that few sets
+    share these.
     """
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
@@ -160,7 +161,7 @@ def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(total)], ["slot", "n"])
 
     often = np.zeros(SLOTS, np.int64)
-    for slot, n in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+    for slot, n in corpus.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
         often[slot] = n
 
     def rarest(batches):
@@ -176,7 +177,8 @@ def _rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(nodes, counts), pa.int64()),
                      pa.array(np.repeat([len(s) for s in sets], counts), pa.int64())], ["key", "node", "n"])
 
-    return _shared(texts.select("node", "text").mapInArrow(rarest, "key long, node long, n long"), "rare-shingles")
+    found = texts.select("node", "text").mapInArrow(rarest, "key long, node long, n long")
+    return _shared(saved(found, "rarest-shingles"), "rare-shingles")
 
 
 def _shared(keyed: DataFrame, purpose: str) -> DataFrame:
@@ -236,7 +238,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         # Once a turn finds no link, few pairs of parts are left to be linked.
         last = turn > 1 and links.isEmpty()
         if last:
-            rare = _rare_shingles(every_text.join(first.select("node"), "node", "left_semi"), size, percent)
+            rare = _rare_shingles(every_text, every_text.join(first.select("node"), "node", "left_semi"), size, percent)
             pairs, texts = _remaining_pairs(rare, parts, percent), every_text
         else:
             pairs = _further_pairs(members, parts, turn)
