@@ -36,29 +36,22 @@ def test_all_operators_take_odd_rows(spark, rows):
 
 
 def brute_line_dedup(docs, least):
-    places, seen = {}, Counter()
-
-    def windows(lines):
-        yield from ((i, tuple(lines[i:i + 2])) for i in range(len(lines) - 1))
-        yield from ((i, (x,)) for i, x in enumerate(lines) if len(x.split()) >= least)
+    """Every passage of ``least`` words or more, from one line with words to another, stays in its first place only."""
+    def passages(lines):
+        filled = [i for i, x in enumerate(lines) if x.split()]
+        for a, b in itertools.combinations_with_replacement(filled, 2):
+            if sum(len(x.split()) for x in lines[a:b + 1]) >= least:
+                yield a, b, tuple(lines[a:b + 1])
+
+    first, out = {}, {}
     for i, text in docs:
-        for at, window in windows(text.split("\n")):
-            places.setdefault(window, (i, at))
-            seen[window] += 1
-    out = {}
+        for a, _, passage in passages(text.split("\n")):
+            first.setdefault(passage, (i, a))
     for i, text in docs:
         lines = text.split("\n")
-        inside, again = set(), set()
-        for at, window in windows(lines):
-            if seen[window] > 1:
-                own = range(at, at + len(window))
-                inside.update(own)
-                again.update(own if places[window] != (i, at) else ())
-        gone = set()
-        for _, run in itertools.groupby(sorted(inside), key=lambda p, c=itertools.count(): p - next(c)):
-            run = list(run)
-            if sum(len(lines[p].split()) for p in run) >= least:
-                gone |= again & set(run)
+        gone = {p for a, b, passage in passages(lines) if first[passage] != (i, a) for p in range(a, b + 1)}
+        filled = [p for p, x in enumerate(lines) if x.split()]
+        gone |= {p for a, b in itertools.pairwise(filled) if {a, b} <= gone for p in range(a, b)}
         out[i] = "\n".join(x for p, x in enumerate(lines) if p not in gone)
     return out
 
@@ -71,6 +64,17 @@ def test_line_dedup_equals_brute_force(spark):
     assert got == brute_line_dedup(docs, 5)
 
 
+def test_short_notices_stay_next_to_each_other_and_to_a_long_passage(spark):
+    def text(name, lines):
+        return "\n".join(f"{name} {i} one two three four five six" for i in range(lines))
+
+    long, terms, contact = text("long", 8), text("terms", 3), text("contact", 3)
+    docs = [(1, f"{long}\n{terms}"), (2, f"start\n{terms}\n{contact}"), (3, f"{contact}\nmiddle\n{long}\nend"),
+            (4, f"{contact}\n{long}\n{terms}")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.dedup_lines(frame(spark, docs)).collect()}
+    assert got == {1: (docs[0][1], 0), 2: (docs[1][1], 0), 3: (f"{contact}\nmiddle\nend", 8), 4: (contact, 11)}
+
+
 def test_line_hashes_that_clash_are_left_out(spark):
     docs = frame(spark, [(1, "a\nb"), (2, "a\nb")]).withColumn("_key", line_dedup.row_key("doc_id", "text"))
     clash = spark.sql("select xxhash64('a')").first()[0]
