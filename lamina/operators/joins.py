@@ -1,4 +1,4 @@
-"""Join patterns: drill-across, region-tree walks, code decoding."""
+"""Join patterns: drill-across, paths in a tree, code decoding."""
 
 from __future__ import annotations
 
@@ -31,28 +31,16 @@ def decode(df: DataFrame, code_book: DataFrame, code_col: str, name_col: str) ->
     return df.join(names, F.col(code_col) == F.col("_code"), "left").drop("_code")
 
 
-def walk_up(start: DataFrame, tree: DataFrame, start_col: str, max_depth: int = 6) -> DataFrame:
-    """Follow ``parent_id`` from ``start_col`` up a tree of (id, parent_id, dict_code).
+def ancestors(tree: DataFrame) -> DataFrame:
+    """(id, level, ancestor_id, code): the path from each node of (id, parent_id, dict_code) up to its root.
 
-    Adds ``node_<i>_id`` and ``node_<i>_code`` for each level i reached, and
-    ``depth`` = number of tree nodes on the path. The walk stops where a
-    parent is not a node. ``max_depth`` bounds the self-joins (the tree is a
-    small broadcast dimension, so each level is a map-side lookup).
+    Level 0 is the node itself. A path ends where a parent is not a node, however
+    many levels that takes. Ids must be unique. A cycle is an error, as are more than
+    ``spark.sql.cteRecursionLevelLimit`` levels or ``spark.sql.cteRecursionRowLimit`` rows.
     """
-    nodes = tree.select(F.col("id").alias("_nid"), F.col("parent_id").alias("_npar"),
-                        F.col("dict_code").alias("_ncode"))
-    out = start.withColumn("_cur", F.col(start_col))
-    for i in range(max_depth):
-        out = (out.join(nodes, F.col("_cur") == F.col("_nid"), "left")
-               .withColumn(f"node_{i}_id", F.col("_nid"))
-               .withColumn(f"node_{i}_code", F.col("_ncode"))
-               .withColumn("_cur", F.col("_npar"))
-               .drop("_nid", "_npar", "_ncode"))
-    depth = sum(F.when(F.col(f"node_{i}_id").isNotNull(), 1).otherwise(0) for i in range(max_depth))
-    return out.withColumn("depth", depth.cast("int")).drop("_cur")
-
-
-def first_on_path(code: str, max_depth: int = 6):
-    """Id of the first node on a walked path whose code is ``code``."""
-    return F.coalesce(*[F.when(F.col(f"node_{i}_code") == code, F.col(f"node_{i}_id"))
-                        for i in range(max_depth)])
+    return tree.sparkSession.sql("""
+        WITH RECURSIVE paths(id, level, ancestor_id, code, parent_id) AS (
+            SELECT id, 0, id, dict_code, parent_id FROM {tree}
+            UNION ALL
+            SELECT p.id, p.level + 1, t.id, t.dict_code, t.parent_id FROM paths p JOIN {tree} t ON t.id = p.parent_id)
+        SELECT id, level, ancestor_id, code FROM paths""", tree=tree.select("id", "parent_id", "dict_code"))

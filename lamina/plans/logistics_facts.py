@@ -23,7 +23,7 @@ from lamina.operators.changes import (
     live_state,
     record_key,
 )
-from lamina.operators.joins import first_on_path, walk_up
+from lamina.operators.joins import ancestors
 from lamina.plans import logistics_common as lc
 from lamina.sources.tables import read_dimension, read_table
 
@@ -113,17 +113,17 @@ def organ_dim(spark: SparkSession, root: str) -> DataFrame:
                     "region_name", "region_code", "org_parent_id", "org_parent_name"))
 
 
-def org_ancestry(spark: SparkSession, root: str, max_depth: int = 6) -> DataFrame:
-    """District, city and province of each live organisation by walking the region tree."""
+def org_ancestry(spark: SparkSession, root: str) -> DataFrame:
+    """District, city and province of each live organisation, from its region's path up the region tree."""
+    def nearest(code: str) -> Column:
+        return F.min_by("ancestor_id", F.when(F.col("code") == code, F.col("level")))
+
+    paths = ancestors(read_dimension(spark, root, "regions")).groupBy(F.col("id").alias("region_id")).agg(
+        F.max(F.when((F.col("level") == 0) & (F.col("code") == "District"), F.col("ancestor_id"))).alias("district_id"),
+        nearest("City").alias("city_id"), nearest("Province").alias("province_id"), F.count("*").cast("int").alias("depth"))
     orgs = lc.live_organs(spark, root).select(F.col("id").alias("org_id"), "org_level", "region_id")
-    walked = walk_up(orgs, read_dimension(spark, root, "regions"), "region_id", max_depth)
-    return walked.select(
-        "org_id", "org_level",
-        F.when(F.col("node_0_code") == "District", F.col("node_0_id")).alias("district_id"),
-        first_on_path("City", max_depth).alias("city_id"),
-        first_on_path("Province", max_depth).alias("province_id"),
-        "depth",
-    )
+    return orgs.join(paths, "region_id", "left").select(
+        "org_id", "org_level", "district_id", "city_id", "province_id", F.coalesce("depth", F.lit(0)).alias("depth"))
 
 
 # ---------------------------------------------------------------- waybill facts

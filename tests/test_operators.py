@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lamina.functions import mask_email, mask_first_char, mask_phone, valid_email, valid_phone
 from lamina.operators.changes import delete_first_then_status, latest_state
-from lamina.operators.joins import drill_across, first_on_path, walk_up
+from lamina.operators.joins import ancestors, drill_across
 from lamina.operators.windows import trailing
 from lamina.plans import logistics_reports, traffic
 from lamina.plans.applog import page_views
@@ -95,13 +95,15 @@ def test_drill_across_gives_one_row_per_key(spark):
     assert rows(got, ["k", "x", "y", "z"]) == [(1.0, 10.0, None, None), (2.0, 20.0, 5.0, None), (3.0, None, 6.0, 1.0)]
 
 
-def test_walk_up_stops_at_missing_parents_and_cycles(spark):
-    tree = spark.createDataFrame([(10, 1, "Province"), (20, 10, "City"), (30, 20, "District"),
-                                  (40, 41, "City"), (41, 40, "Province")], "id long, parent_id long, dict_code string")
-    start = spark.createDataFrame([(1, 30), (2, 20), (3, 99), (4, 40)], "org long, region long")
-    got = walk_up(start, tree, "region", max_depth=4).select(
-        "org", first_on_path("City", 4).alias("city"), first_on_path("Province", 4).alias("prov"), "depth")
-    assert sorted(tuple(r) for r in got.collect()) == [(1, 20, 10, 3), (2, 20, 10, 2), (3, None, None, 0), (4, 40, 41, 4)]
+def test_ancestors_reach_the_root_of_a_deep_tree(spark):
+    schema = "id long, parent_id long, dict_code string"
+    tree = spark.createDataFrame([(i, i - 1, f"c{i}") for i in range(1, 11)] + [(50, 49, "x"), (60, None, None)], schema)
+    got = sorted(tuple(r) for r in ancestors(tree).collect())
+    assert got == sorted([(i, i - j, j, f"c{j}") for i in range(1, 11) for j in range(1, i + 1)]
+                         + [(50, 0, 50, "x"), (60, 0, 60, None)])
+    cycle = spark.createDataFrame([(1, 2, "a"), (2, 1, "b")], schema)
+    with pytest.raises(Exception, match="RECURSION_LEVEL_LIMIT"):
+        ancestors(cycle).collect()
 
 
 def test_approximate_visitors_within_five_percent(spark):
