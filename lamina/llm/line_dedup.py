@@ -76,8 +76,9 @@ def _repeated_windows(docs: DataFrame, min_words: int, clashing: list[int]) -> D
     if clashing:
         rolled = rolled.where(~F.col("a").isin(clashing) & ~F.col("b").isin(clashing))
     rolled = rolled.select("_key", "pos", "len", F.xxhash64("len", "a", "b").alias("roll"))
-    place = F.struct("_key", "pos")
-    often = rolled.groupBy("roll").agg(F.min(place).alias("x"), F.max(place).alias("y")).where("x != y").select("roll")
+    often = rolled.groupBy("roll").agg(
+        F.min("_key").alias("x"), F.max("_key").alias("y"), F.min("pos").alias("a"), F.max("pos").alias("b")).where(
+        "x != y or a != b").select("roll")
     return rolled.join(often, "roll").groupBy("_key").agg(F.collect_set(F.struct("pos", "len")).alias("_windows"))
 
 
