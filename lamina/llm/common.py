@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from lamina.session import scratch_path
 
+#: Spark's setting that deletes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -20,11 +23,21 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     This cuts the lineage: later jobs and retried tasks read files that every
-    executor can reach instead of computing ``df`` again.
+    executor can reach instead of computing ``df`` again. Spark deletes the shuffle
+    files behind the table as soon as it is complete, so that a job of many steps
+    doesn't keep those of all steps on the executors' disks.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
