@@ -189,10 +189,15 @@ def _shared(keyed: DataFrame, purpose: str) -> DataFrame:
 
 
 def _remaining_pairs(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes in different parts that share a rare shingle and are about equally large.
+    """All pairs of nodes in different parts that share enough rare shingles to be a link.
 
     The nodes outside a shingle's largest part are joined with all of its nodes,
     so the pairs inside a large part are never made.
+
+    Two sets of n and m shingles are linked if they share at least
+    percent * (n + m) / (100 + percent). What they share beyond the rare shingles of
+    one of them is at most the rest of that set, so the others must be among the rare
+    ones of both. Only pairs with as many are left to be compared by their texts.
     """
     held = saved(_with_parts(members, parts).select("key", "node", "n", "part"), "parts-of-shingles")
     top = (held.groupBy("key", "part").agg(F.count("*").alias("many")).groupBy("key")
@@ -200,8 +205,12 @@ def _remaining_pairs(members: DataFrame, parts: DataFrame, percent: int) -> Data
     small = held.join(top, "key").where("part != top")
     others = held.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
     alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    shared = F.expr(f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}")
+    rest = F.expr(f"({percent} * greatest(n, other_n) + 99) div 100 - 1")
+    # Each rare shingle that two nodes share gives one row.
     return (small.join(others, "key").where(alike & F.expr("part != other_part and (other_part = top or node > other)"))
-            .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+            .groupBy(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), (shared - rest).alias("least"))
+            .count().where("count >= least").select("a", "b"))
 
 
 def _with_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
