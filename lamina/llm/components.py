@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lamina.llm.common import saved
+from lamina.llm.common import discard, saved
 
 
 def _state(links: DataFrame) -> tuple:
@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = rooted.select(F.explode(F.array(F.struct("high", F.col("root").alias("low")),
                                                 F.struct(F.col("low").alias("high"), F.col("root").alias("low"))))
                               .alias("e")).select("e.*").where("high != low").distinct()
-        links = saved(small, "links")
+        earlier, links = links, saved(small, "links")
+        discard(earlier)
         before, state = state, _state(links)
         if state == before:
             roots = links.select("low").distinct().select(F.col("low").alias("node"), F.col("low").alias("component"))

@@ -23,13 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lamina.llm.common import read, saved, with_computed
+from lamina.llm.common import discard, read, saved, with_computed
 from lamina.llm.components import connected_components
 from lamina.llm.word_hashes import text_blocks
 
 GROUPS = 9  # in each of the two collections; their square is the number of tables
 ROWS = 3    # hashes in a group
 SLOTS = 1 << 16  # in which shingles are counted, to tell rare from frequent ones
+SHARED = 4  # of their rarest shingles that two sets must share to be compared
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,10 +147,11 @@ def _further_pairs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame
 
 
 def _rare_shingles(corpus: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, node, n): the rarest shingles of the set of n of each of ``texts``, without those that no other set has among its own.
+    """(key, node, n, part, place): the rarest shingles of the set of n of each of ``texts``, if sets of another part have them among theirs.
 
-    Put all shingles in one order. Sets that overlap by ``percent`` percent then share
-    one of the first n - n * percent / 100 + 1 of each. The order goes by how often
+    Put all shingles in one order, which gives each one a place in its sets. Sets that
+    overlap by ``percent`` percent have n * percent / 100 shingles in common, so the first
+    SHARED of these have places below n - n * percent / 100 + SHARED. The order goes by how often
     shingles occur in ``corpus``, counted in a fixed number of slots, so that few sets
     share these.
     """
@@ -169,47 +171,53 @@ def _rare_shingles(corpus: DataFrame, texts: DataFrame, size: int, percent: int)
             at = 0
             for block in text_blocks(batch.column("text")):
                 sets = shingle_hashes(block, size)
-                first = [s[np.lexsort((s, often[s % np.uint64(SLOTS)]))[:len(s) + 1 - -(-percent * len(s) // 100)]] for s in sets]
+                first = [s[np.lexsort((s, often[s % np.uint64(SLOTS)]))[:len(s) + SHARED - -(-percent * len(s) // 100)]] for s in sets]
                 counts = [len(x) for x in first]
-                nodes = batch.column("node")[at:at + len(block)].to_numpy(zero_copy_only=False)
+                nodes, parts = (batch.column(c)[at:at + len(block)].to_numpy(zero_copy_only=False) for c in ("node", "part"))
                 at += len(block)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.repeat(nodes, counts), pa.int64()),
-                     pa.array(np.repeat([len(s) for s in sets], counts), pa.int64())], ["key", "node", "n"])
+                     pa.array(np.repeat([len(s) for s in sets], counts), pa.int64()),
+                     pa.array(np.repeat(parts, counts), pa.int64()),
+                     pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32())], ["key", "node", "n", "part", "place"])
 
-    found = texts.select("node", "text").mapInArrow(rarest, "key long, node long, n long")
-    return _shared(saved(found, "rarest-shingles"), "rare-shingles")
+    found = saved(texts.select("node", "text", "part").mapInArrow(rarest, "key long, node long, n long, part long, place int"),
+                  "rarest-shingles")
+    # Most shingles belong to one part, so few rows are left.
+    shared = _shared(found, "part", "rare-shingles")
+    discard(found)
+    return shared
 
 
-def _shared(keyed: DataFrame, purpose: str) -> DataFrame:
-    """The rows whose key belongs to more than one node."""
+def _shared(keyed: DataFrame, owner: str, purpose: str) -> DataFrame:
+    """The rows whose key belongs to more than one ``owner``."""
     keyed = keyed.repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x != y")
+    shared = keyed.groupBy("key").agg(F.min(owner).alias("x"), F.max(owner).alias("y")).where("x != y")
     return saved(keyed.join(shared.select("key"), "key"), purpose)
 
 
-def _remaining_pairs(members: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(held: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes in different parts that share enough rare shingles to be a link.
 
     The nodes outside a shingle's largest part are joined with all of its nodes,
     so the pairs inside a large part are never made.
 
     Two sets of n and m shingles are linked if they share at least
-    percent * (n + m) / (100 + percent). What they share beyond the rare shingles of
-    one of them is at most the rest of that set, so the others must be among the rare
-    ones of both. Only pairs with as many are left to be compared by their texts.
+    percent * (n + m) / (100 + percent). The first SHARED of these have all others behind
+    them in both sets, which bounds their places. Only pairs that share as many shingles
+    within these bounds are left to be compared by their texts.
     """
-    held = saved(_with_parts(members, parts).select("key", "node", "n", "part"), "parts-of-shingles")
     top = (held.groupBy("key", "part").agg(F.count("*").alias("many")).groupBy("key")
            .agg(F.count("*").alias("parts"), F.max_by("part", F.struct("many", "part")).alias("top")).where("parts > 1"))
     small = held.join(top, "key").where("part != top")
-    others = held.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("part").alias("other_part"))
+    others = held.select("key", *[F.col(c).alias(f"other_{c}") for c in ("n", "part", "place")], F.col("node").alias("other"))
     alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-    shared = F.expr(f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}")
-    rest = F.expr(f"({percent} * greatest(n, other_n) + 99) div 100 - 1")
+    common = F.expr(f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}")
+    least = F.least(common, F.lit(SHARED))
+    early = (F.col("place") < F.col("n") - common + least) & (F.col("other_place") < F.col("other_n") - common + least)
     # Each rare shingle that two nodes share gives one row.
-    return (small.join(others, "key").where(alike & F.expr("part != other_part and (other_part = top or node > other)"))
-            .groupBy(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), (shared - rest).alias("least"))
+    return (small.join(others, "key").where(alike & early & F.expr("part != other_part and (other_part = top or node > other)"))
+            .groupBy(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), least.alias("least"))
             .count().where("count >= least").select("a", "b"))
 
 
@@ -235,7 +243,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     folded = usable.groupBy("set_id").agg(F.min_by(F.struct("doc_id", "left", "right"), "doc_id").alias("s"))
     keyed = folded.select(F.col("s.doc_id").alias("node"), F.explode(F.flatten(F.transform(
         "s.left", lambda x: F.transform("s.right", lambda y: F.xxhash64(x, y))))).alias("key"))
-    members = _shared(keyed, "buckets")
+    members = _shared(keyed, "node", "buckets")
     every_text = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").isNotNull())
     texts = saved(every_text.join(members.select("node").distinct(), "node"), "texts")
 
@@ -247,11 +255,16 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         # Once a turn finds no link, few pairs of parts are left to be linked.
         last = turn > 1 and links.isEmpty()
         if last:
-            rare = _rare_shingles(every_text, every_text.join(first.select("node"), "node", "left_semi"), size, percent)
-            pairs, texts = _remaining_pairs(rare, parts, percent), every_text
+            discard(members, texts)
+            rare = _rare_shingles(every_text, _with_parts(every_text.join(first.select("node"), "node", "left_semi"), parts), size, percent)
+            pairs = saved(_remaining_pairs(rare, percent).join(tested, ["a", "b"], "left_anti"), "remaining-pairs")
+            discard(rare)
+            # Joined with both sides of the pairs, so all other texts are left out first.
+            nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            texts = saved(every_text.join(nodes, "node", "left_semi"), "texts")
         else:
-            pairs = _further_pairs(members, parts, turn)
-        results = saved(_confirmed(pairs.join(tested, ["a", "b"], "left_anti"), texts, size, percent), "pairs")
+            pairs = _further_pairs(members, parts, turn).join(tested, ["a", "b"], "left_anti")
+        results = saved(_confirmed(pairs, texts, size, percent), "pairs")
         tested = tested.unionByName(results.select("a", "b"))
         links = results.where("linked").select("a", "b")
         if not links.isEmpty():

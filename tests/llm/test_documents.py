@@ -1,6 +1,7 @@
 """Operators on documents, with odd rows: NULLs, empty texts, repeats and clashing columns."""
 
 import itertools
+import os
 import random
 from collections import Counter
 
@@ -10,6 +11,7 @@ import sentencepiece
 import corpus_pipeline
 from lamina.llm import (decontaminate, language_id, language_model, license_scan, license_templates, line_dedup,
                         near_duplicates, piece_encoding, sharding)
+from lamina.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, node string, pair string"
 ODD = [(None, None), (None, "no id"), (1, ""), (2, " \n\t "), (3, "12 34!"), (4, "Ünïcode ▁ words"), (5, "same"),
@@ -91,6 +93,20 @@ def near_copies(rng, count):
         yield i, " ".join(words)
 
 
+def test_near_duplicates_keep_no_table_that_is_done_with(spark):
+    docs = [(i, f"{' '.join(f'w{i // 2}x{j}' for j in range(40))} end{i}") for i in range(40)]
+    shared = checkpoint_root(spark)
+
+    def files(purpose):
+        return {path for path, _, names in os.walk(f"{shared}/{purpose}") if names}
+
+    large = ("buckets", "rarest-shingles", "rare-shingles")
+    before = {purpose: files(purpose) for purpose in large}
+    found = near_duplicates.link_components(frame(spark, docs), size=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i, _ in docs}
+    assert {purpose: files(purpose) for purpose in large} == before
+
+
 def test_near_duplicates_equal_brute_force(spark):
     docs = [*near_copies(random.Random(2), 150), (900, "Only"), (901, "only"), (902, None), (903, " ")]
     sets = {i: near_duplicates.shingles(t or "", 2) for i, t in docs}
