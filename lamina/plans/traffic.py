@@ -288,8 +288,12 @@ def page_summary_upsert(spark: SparkSession, root: str,
     """Daily page summary maintained by null-safe upserts of overlapping landing batches."""
     from lamina.session import scratch_path
     from lamina.sources.tables import read_table
-    views = applog.page_views_from(read_table(spark, root, "app_log"), landing_days=True)
+    from lamina.sources.writers import load_days
     work = scratch_path(spark, "page_summary")
+    # Every batch reads the views several times, but the log is parsed only once.
+    views = applog.page_views_from(read_table(spark, root, "app_log"), landing_days=True).select(
+        "view_day", "page_id", "device", "mid", "during_time", "last_page_id", "landing_days")
+    views = load_days(views, f"{work}/views", "view_day")
     for i, (lo, hi) in enumerate(batches):
         upsert_page_summary(spark, f"{work}/summary", views, lo, hi, f"{work}/staging-{i}")
     return read_page_summary(spark, f"{work}/summary")

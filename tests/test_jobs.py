@@ -275,3 +275,19 @@ def test_upsert_fails_instead_of_dropping_rows(spark, workdir):
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         upsert_partitions(spark, path, renamed, ["day", "page"], "day", f"{workdir}/two")
     assert spark.read.parquet(path).count() == 2
+
+
+def test_upsert_works_rows_out_once(spark, workdir):
+    from lamina.sources.writers import upsert_partitions
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("d1", "a", 1), ("d2", "b", 2)], "day string, page string, n int")
+    for turn in (1, 2):
+        upsert_partitions(spark, f"{workdir}/pages", rows.mapInArrow(count, rows.schema), ["day", "page"], "day", f"{workdir}/{turn}")
+        assert seen.value == 2 * turn
+    assert spark.read.parquet(f"{workdir}/pages").count() == 2
