@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lamina.functions import local_day_of_instant, utc_wall_clock_to_instant
 from lamina.plans.applog import VIEW_COLUMNS, malformed_from, page_views_from
-from lamina.plans.logistics_loads import fact_counts, landing_days
+from lamina.plans.logistics_loads import fact_counts, landing_days, tables_by_day
 from lamina.plans.retail import PAYMENT_OK, lines_of_orders, order_headers_from
 from lamina.session import scratch_path
 from lamina.sources.keyed import Journal, replace_keys, run_together
@@ -72,13 +72,15 @@ def _load_views(store: str, day: str, lines: DataFrame) -> None:
     write_partition(malformed_from(lines), f"{store}/rejected_lines", "landing_day", day)
 
 
-def load_landing_day(spark: SparkSession, root: str, store: str, day: str) -> None:
+def load_landing_day(spark: SparkSession, root: str, store: str, day: str, tables: dict[str, DataFrame] | None = None) -> None:
     """Load what landed on ``day`` (yyyy-MM-dd) into the tables below the folder ``store``.
 
     Days can be loaded in any order and again: the tables always hold what all days
-    loaded so far say. Lines whose order has no header yet stay in the journal.
+    loaded so far say. Lines whose order has no header yet stay in the journal. The
+    landed rows come from ``tables`` if given, else from the tables below ``root``.
     """
-    landed = {name: read_table(spark, root, name).where(F.col(column) == day) for name, column in SOURCES.items()}
+    tables = tables or {name: read_table(spark, root, name) for name in SOURCES}
+    landed = {name: tables[name].where(F.col(column) == day) for name, column in SOURCES.items()}
     run_together(partial(_load_orders, spark, store, day, landed["trade_orders"], landed["trade_lines"]),
                  partial(_load_actions, store, day, landed["retail_log"]), partial(_load_views, store, day, landed["app_log"]))
 
@@ -115,6 +117,7 @@ select fact, cast(t + interval 8 hour as date) event_day, count(distinct id) row
 def retail_fact_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the facts from nothing, one landing day after another, and count what each event day finally holds."""
     store = scratch_path(spark, "retail_fact_load")
+    tables = tables_by_day(spark, root, f"{store}/landed", SOURCES)
     for day in landing_days(spark, root, SOURCES):
-        load_landing_day(spark, root, store, day)
+        load_landing_day(spark, root, store, day, tables)
     return fact_counts(retail_facts(spark, store))
