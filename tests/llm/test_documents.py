@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -250,3 +251,13 @@ def test_backoff_scores_equal_brute_force(spark, docs):
     for r in language_model.score_documents(frame(spark, docs)).collect():
         expected = sum(math.log(count[p] / single[p[0]] if where[p] > 1 else 0.4 * single[p[1]] / total) for p in pairs[r.doc_id])
         assert (r.n_words, r.log_score) == (len(words[r.doc_id]), pytest.approx(expected))
+
+
+def test_backoff_keeps_less_on_disk_than_the_texts(spark):
+    rng = random.Random(5)
+    docs = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(400))) for i in range(1000)]
+    root = Path(checkpoint_root(spark))
+    before = set(root.rglob("*.parquet"))
+    assert language_model.score_documents(frame(spark, docs)).count() == len(docs)
+    kept = sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - before)
+    assert 0 < kept < sum(len(t) for _, t in docs)
