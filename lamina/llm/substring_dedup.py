@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lamina.llm.common import read, saved, with_computed
+from lamina.llm.common import discard, read, saved, with_computed
 from lamina.llm.word_hashes import Stretches, hashed_words, split_words, text_blocks
 
 
@@ -104,24 +104,16 @@ def _anchored(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The spans of each text: (text_id, start, size, anchor, span).
 
     A span is ``size`` windows in a row with the same anchor, the first at word
-    ``start``; ``anchor`` and ``span`` are hashes of the words of both. With a
-    column ``only`` of (start, size), other windows are left out.
+    ``start``; ``anchor`` and ``span`` are hashes of the words of both.
     """
     choices = window - anchor_words + 1
 
-    def spans(ids: list[bytes], texts: list[str | None], only: list[list[dict]] | None) -> pa.RecordBatch:
+    def spans(ids: list[bytes], texts: list[str | None]) -> pa.RecordBatch:
         words, ends = hashed_words([split_words(t) for t in texts])
         text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
         firsts = np.concatenate([[0], ends])
         start = np.arange(max(0, len(words) - window + 1))
-        usable = start + window <= ends[text[start]]
-        if only is not None:
-            wanted = np.zeros(len(words) + 1, np.int64)
-            for first, own in zip(firsts, only):
-                for part in own:
-                    wanted[first + part["start"]:first + part["start"] + part["size"]] = 1
-            usable &= wanted[start] == 1
-        start = start[usable]
+        start = start[start + window <= ends[text[start]]]
         stretches = Stretches(words)
         gram = np.arange(max(0, len(words) - anchor_words + 1))
         grams = stretches.hashes(gram, gram + anchor_words)
@@ -143,9 +135,7 @@ def _anchored(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         for batch in batches:
             at = 0
             for block in text_blocks(batch.column("text")):
-                own = slice(at, at + len(block))
-                only = batch.column("only")[own].to_pylist() if "only" in batch.schema.names else None
-                yield spans(batch.column("text_id")[own].to_pylist(), block, only)
+                yield spans(batch.column("text_id")[at:at + len(block)].to_pylist(), block)
                 at += len(block)
 
     return texts.mapInArrow(run, "text_id binary, start int, size int, anchor long, span long")
@@ -176,7 +166,9 @@ def _matched(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
         for times, words in shard.values():
             automaton.add(words, times)
         automaton.count()
-        found = {key: parts for key, (_, words) in shard.items() if (parts := automaton.repeated(words, window))}
+        # All windows of a span that occurs twice do so too.
+        found = {key: parts for key, (times, words) in shard.items()
+                 if (parts := [(0, len(words))] if times > 1 else automaton.repeated(words, window))}
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.RecordBatch.from_arrays(
             [pa.array([anchor for anchor, _ in found], pa.int64()), pa.array([span for _, span in found], pa.int64()),
@@ -200,25 +192,41 @@ def _matched(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
         run, "anchor long, span long, parts array<struct<start:int,end:int>>")
 
 
-def _repeated_parts(texts: DataFrame, window: int, anchor_words: int, max_kinds: int,
-                    shard_words: int) -> tuple[DataFrame, DataFrame]:
-    """(text_id, start, end) of repeated passages, and the (text_id, start, size) of windows left undecided.
+def _matched_windows(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """Like ``_matched``, but each window is looked up by itself, so that no shard has to hold all of an anchor's spans."""
+    name = F.concat_ws(",", "anchor", "span")
+    # A span that occurs more than once is there twice.
+    texts = passages.select(F.encode(name, "UTF-8").alias("text_id"), F.col("words").cast("string").alias("text"),
+                            F.explode(F.sequence(F.lit(1), F.least("times", F.lit(2)).cast("int")))).drop("col")
+    # With whole windows as anchors, an anchor has a single span.
+    parts = _repeated_parts(texts, window, window, 1, shard_words)
+    name = F.split(F.col("text_id").cast("string"), ",")
+    return parts.groupBy(name[0].cast("long").alias("anchor"), name[1].cast("long").alias("span")).agg(
+        F.collect_set(F.struct("start", "end")).alias("parts"))
 
-    Those are the windows of anchors with more than ``max_kinds`` different spans.
-    """
-    places = saved(_anchored(texts, window, anchor_words), "spans")
-    often = saved(places.groupBy("anchor").count().where("count > 1").select("anchor"), "often")
+
+def _repeated_parts(texts: DataFrame, window: int, anchor_words: int, max_kinds: int, shard_words: int) -> DataFrame:
+    """(text_id, start, end) of repeated passages."""
+    every = saved(_anchored(texts, window, anchor_words), "spans")
+    often = saved(every.groupBy("anchor").count().where("count > 1").select("anchor"), "often")
     # Merge joins work alike at every size, and a frequent anchor is split over tasks.
-    places = saved(places.join(often.hint("merge"), "anchor"), "repeated-anchors")
+    places = saved(every.join(often.hint("merge"), "anchor"), "repeated-anchors")
+    discard(every, often)
     spans = saved(places.groupBy("anchor", "span").agg(
         F.count("*").alias("times"), F.min(F.struct("text_id", "start", "size")).alias("first")), "distinct-spans")
     crowded = saved(spans.groupBy("anchor").count().where(F.col("count") > max_kinds).select("anchor"), "crowded-anchors")
-    if not crowded.isEmpty():
-        spans = spans.join(crowded, "anchor", "left_anti")
-    found = saved(_matched(_passages(texts, spans, window), window, shard_words), "repeated-spans")
-    parts = places.join(found.hint("merge"), ["anchor", "span"]).select("text_id", "start", F.explode("parts").alias("part")).select(
+    passages = _passages(texts, spans, window)
+    if crowded.isEmpty():
+        found = saved(_matched(passages, window, shard_words), "repeated-spans")
+    else:
+        # Saved, so that the texts are moved only once.
+        passages = saved(passages, "passages")
+        found = saved(_matched(passages.join(crowded, "anchor", "left_anti"), window, shard_words).unionByName(
+            _matched_windows(passages.join(crowded, "anchor", "left_semi"), window, shard_words)), "repeated-spans")
+        discard(passages)
+    discard(spans, crowded)
+    return places.join(found.hint("merge"), ["anchor", "span"]).select("text_id", "start", F.explode("parts").alias("part")).select(
         "text_id", (F.col("start") + F.col("part.start")).alias("start"), (F.col("start") + F.col("part.end")).alias("end"))
-    return parts, places.join(crowded, "anchor").select("text_id", "start", "size")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor_words: int = 16, max_kinds: int = 5000,
@@ -241,12 +249,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, anchor_words: in
     """
     docs = docs.drop("n_words", "n_removed", "spans", "kept").withColumn("_text_id", F.unhex(F.md5("text")))
     texts = docs.where(F.col("text").isNotNull()).select(F.col("_text_id").alias("text_id"), "text")
-    parts, undecided = _repeated_parts(texts, window, min(anchor_words, window), max_kinds, shard_words)
-    if not undecided.isEmpty():
-        only = undecided.distinct().groupBy("text_id").agg(F.collect_list(F.struct("start", "size")).alias("only"))
-        # With whole windows as anchors, an anchor has a single span.
-        more, _ = _repeated_parts(texts.join(only, "text_id"), window, window, max(1, max_kinds), shard_words)
-        parts = parts.unionByName(more)
+    parts = _repeated_parts(texts, window, min(anchor_words, window), max_kinds, shard_words)
     gone = parts.distinct().groupBy(F.col("text_id").alias("_text_id")).agg(
         F.collect_list(F.struct("start", "end")).alias("_parts"))
     return _cut(docs.join(gone, "_text_id", "left")).drop("_text_id", "_parts")

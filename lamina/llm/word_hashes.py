@@ -33,11 +33,9 @@ def split_words(text: str | None) -> list[bytes]:
 
 def hashed_words(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words, one text after another, and where each text ends."""
-    number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, number), np.uint64, len(number))
     ends = np.cumsum([len(own) for own in texts], dtype=np.int64)
-    codes = np.fromiter(map(number.__getitem__, chain.from_iterable(texts)), np.int64, ends[-1] if len(ends) else 0)
-    return hashes[codes], ends
+    words = chain.from_iterable(texts)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, ends[-1] if len(ends) else 0), ends
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

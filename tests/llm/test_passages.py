@@ -4,10 +4,12 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from lamina.llm import periodic_runs, ranked_search, substring_dedup
+from lamina.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, kept string, span string, rank string, term string"
 ODD = [(None, None), (None, "no id"), (1, ""), (2, " \n\t "), (5, "same"), (5, "same"), (5, "same id, another text"),
@@ -96,6 +98,19 @@ def test_repeated_passages_equal_brute_force(spark, max_kinds, shard_words):
     assert all(sum(s.end - s.start for s in r.spans) == r.n_removed for r in got)
 
 
+@pytest.mark.parametrize("max_kinds", [1000, 3])
+def test_only_repeated_passages_stay_on_disk(spark, max_kinds):
+    rng = random.Random(4)
+    phrase = [f"p{i}" for i in range(12)]
+    docs = [(i, " ".join([*(f"w{rng.randrange(10**6)}" for _ in range(300)), *phrase])) for i in range(300)]
+    root = Path(checkpoint_root(spark))
+    before = set(root.rglob("*.parquet"))
+    got = substring_dedup.remove_repeated_passages(frame(spark, docs), 10, 5, max_kinds).collect()
+    assert {r.n_removed for r in got} == {12}
+    kept = sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - before)
+    assert kept < sum(len(t) for _, t in docs) / 4
+
+
 @pytest.mark.parametrize("part_bytes", [10 ** 6, 60])
 def test_ranking_equals_brute_force(spark, part_bytes):
     rng = random.Random(3)
