@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lamina.llm.common import discard, read, saved, with_computed
 from lamina.llm.components import connected_components
-from lamina.llm.word_hashes import text_blocks
+from lamina.llm.word_hashes import hashed_words, text_blocks
 
 GROUPS = 9  # in each of the two collections; their square is the number of tables
 ROWS = 3    # hashes in a group
@@ -53,16 +53,19 @@ def _scramble(x: np.ndarray) -> np.ndarray:
 def shingle_hashes(texts: list[str | None], size: int) -> list[np.ndarray]:
     """Sorted 64-bit hashes of each text's shingle set."""
     words = [t.encode().lower().split() if t else [] for t in texts]
-    number = {w: i for i, w in enumerate(dict.fromkeys(w for own in words for w in own))}
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in number), np.uint64, len(number))
+    hashes, ends = hashed_words(words)
+    mixed = np.full(max(0, len(hashes) - size + 1), size, np.uint64)
+    for i in range(size):
+        mixed = _scramble(mixed + hashes[i:i + len(mixed)])
     out = []
-    for own in words:
-        h = hashes[np.fromiter(map(number.__getitem__, own), np.int64, len(own))]
-        n = max(1, len(h) - size + 1) if len(h) else 0
-        mixed = np.full(n, min(size, len(h)), np.uint64)
-        for i in range(min(size, len(h))):
-            mixed = _scramble(mixed + h[i:i + n])
-        out.append(np.unique(mixed))
+    for own, end in zip(words, ends):
+        if len(own) >= size:
+            found = mixed[end - len(own):end - size + 1]
+        else:
+            found = np.full(min(1, len(own)), len(own), np.uint64)
+            for h in hashes[end - len(own):end]:
+                found = _scramble(found + h)
+        out.append(np.unique(found))
     return out
 
 
@@ -181,19 +184,16 @@ def _rare_shingles(corpus: DataFrame, texts: DataFrame, size: int, percent: int)
                      pa.array(np.repeat(parts, counts), pa.int64()),
                      pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int32())], ["key", "node", "n", "part", "place"])
 
-    found = saved(texts.select("node", "text", "part").mapInArrow(rarest, "key long, node long, n long, part long, place int"),
-                  "rarest-shingles")
+    found = texts.select("node", "text", "part").mapInArrow(rarest, "key long, node long, n long, part long, place int")
     # Most shingles belong to one part, so few rows are left.
-    shared = _shared(found, "part", "rare-shingles")
-    discard(found)
-    return shared
+    return _shared(found, "part", "rare-shingles")
 
 
 def _shared(keyed: DataFrame, owner: str, purpose: str) -> DataFrame:
     """The rows whose key belongs to more than one ``owner``."""
-    keyed = keyed.repartition("key")
-    shared = keyed.groupBy("key").agg(F.min(owner).alias("x"), F.max(owner).alias("y")).where("x != y")
-    return saved(keyed.join(shared.select("key"), "key"), purpose)
+    same = Window.partitionBy("key")
+    owners = keyed.withColumn("_least", F.min(owner).over(same)).withColumn("_most", F.max(owner).over(same))
+    return saved(owners.where("_least != _most").drop("_least", "_most"), purpose)
 
 
 def _remaining_pairs(held: DataFrame, percent: int) -> DataFrame:
