@@ -15,6 +15,7 @@ two sets share one of their rarest shingles, so no link is left to chance.
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -29,7 +30,9 @@ from lamina.llm.word_hashes import hashed_words, text_blocks
 
 GROUPS = 9  # in each of the two collections; their square is the number of tables
 ROWS = 3    # hashes in a group
-SLOTS = 1 << 16  # in which shingles are counted, to tell rare from frequent ones
+SLOT_SHINGLES = 32  # counted in one slot on average, to tell rare from frequent ones
+MAX_SLOTS = 1 << 24  # each a byte in every task
+CHUNK = 1 << 14  # slots that are added up together
 SHARED = 4  # of their rarest shingles that two sets must share to be compared
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,32 +152,55 @@ def _further_pairs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame
             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
 
 
-def _rare_shingles(corpus: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(key, node, n, part, place): the rarest shingles of the set of n of each of ``texts``, if sets of another part have them among theirs.
+def slots_for(n_shingles: int) -> int:
+    """The number of slots in which to count so many shingles: a power of two that grows with them."""
+    return min(MAX_SLOTS, max(4 * CHUNK, 1 << (max(1, n_shingles // SLOT_SHINGLES) - 1).bit_length()))
 
-    Put all shingles in one order, which gives each one a place in its sets. Sets that
-    overlap by ``percent`` percent have n * percent / 100 shingles in common, so the first
-    SHARED of these have places below n - n * percent / 100 + SHARED. The order goes by how often
-    shingles occur in ``corpus``, counted in a fixed number of slots, so that few sets
-    share these.
+
+def shingle_frequency(texts: DataFrame, size: int, slots: int) -> np.ndarray:
+    """How frequent the shingles of each slot are in ``texts``, as a byte on a logarithmic scale.
+
+    A shingle's slot is its hash modulo ``slots``. Counts of over 255 in one task count as 255.
     """
     def count(batches):
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(slots, np.uint32)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                total += np.bincount(np.concatenate(shingle_hashes(block, size)) % np.uint64(SLOTS), minlength=SLOTS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(total)], ["slot", "n"])
+                np.add.at(total, (np.concatenate(shingle_hashes(block, size)) % np.uint64(slots)).view(np.int64), np.uint32(1))
+        chunks = np.minimum(total, 255).astype(np.uint8).reshape(-1, CHUNK)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(chunks))), pa.array([zlib.compress(c.tobytes(), 1) for c in chunks])], ["chunk", "n"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(CHUNK, np.int64)
+        for n in table["n"]:
+            total += np.frombuffer(zlib.decompress(n.as_py()), np.uint8)
+        return pa.table({"chunk": table["chunk"][:1], "level": [(8 * np.log2(total + 1)).clip(0, 255).astype(np.uint8).tobytes()]})
+
+    found = np.zeros((slots // CHUNK, CHUNK), np.uint8)
+    for chunk, level in (texts.select("text").mapInArrow(count, "chunk long, n binary").groupBy("chunk")
+                         .applyInArrow(add, "chunk long, level binary").collect()):
+        found[chunk] = np.frombuffer(level, np.uint8)
+    return found.ravel()
 
-    often = np.zeros(SLOTS, np.int64)
-    for slot, n in corpus.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
-        often[slot] = n
+
+def _rare_shingles(often: np.ndarray, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(key, node, n, part, place, top): the rarest shingles of the set of n of each of ``texts``, if sets of another part have them among theirs.
+
+    ``top`` is the part in which most sets have the shingle.
+
+    Put all shingles in one order, which gives each one a place in its sets. Sets that
+    overlap by ``percent`` percent have n * percent / 100 shingles in common, so the first
+    SHARED of these have places below n - n * percent / 100 + SHARED. The order goes by
+    ``often``, the result of ``shingle_frequency``, so that few sets share these.
+    """
+    slots = np.uint64(len(often))
 
     def rarest(batches):
         for batch in batches:
             at = 0
             for block in text_blocks(batch.column("text")):
                 sets = shingle_hashes(block, size)
-                first = [s[np.lexsort((s, often[s % np.uint64(SLOTS)]))[:len(s) + SHARED - -(-percent * len(s) // 100)]] for s in sets]
+                first = [s[np.lexsort((s, often[s % slots]))[:len(s) + SHARED - -(-percent * len(s) // 100)]] for s in sets]
                 counts = [len(x) for x in first]
                 nodes, parts = (batch.column(c)[at:at + len(block)].to_numpy(zero_copy_only=False) for c in ("node", "part"))
                 at += len(block)
@@ -186,14 +212,16 @@ def _rare_shingles(corpus: DataFrame, texts: DataFrame, size: int, percent: int)
 
     found = texts.select("node", "text", "part").mapInArrow(rarest, "key long, node long, n long, part long, place int")
     # Most shingles belong to one part, so few rows are left.
-    return _shared(found, "part", "rare-shingles")
+    many = _of_several(found, "part").withColumn("many", F.count("*").over(Window.partitionBy("key", "part")))
+    top = F.max(F.struct("many", "part")).over(Window.partitionBy("key"))["part"]
+    return saved(many.withColumn("top", top).drop("many"), "rare-shingles")
 
 
-def _shared(keyed: DataFrame, owner: str, purpose: str) -> DataFrame:
+def _of_several(keyed: DataFrame, owner: str) -> DataFrame:
     """The rows whose key belongs to more than one ``owner``."""
     same = Window.partitionBy("key")
     owners = keyed.withColumn("_least", F.min(owner).over(same)).withColumn("_most", F.max(owner).over(same))
-    return saved(owners.where("_least != _most").drop("_least", "_most"), purpose)
+    return owners.where("_least != _most").drop("_least", "_most")
 
 
 def _remaining_pairs(held: DataFrame, percent: int) -> DataFrame:
@@ -207,9 +235,7 @@ def _remaining_pairs(held: DataFrame, percent: int) -> DataFrame:
     them in both sets, which bounds their places. Only pairs that share as many shingles
     within these bounds are left to be compared by their texts.
     """
-    top = (held.groupBy("key", "part").agg(F.count("*").alias("many")).groupBy("key")
-           .agg(F.count("*").alias("parts"), F.max_by("part", F.struct("many", "part")).alias("top")).where("parts > 1"))
-    small = held.join(top, "key").where("part != top")
+    small = held.where("part != top")
     others = held.select("key", *[F.col(c).alias(f"other_{c}") for c in ("n", "part", "place")], F.col("node").alias("other"))
     alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
     common = F.expr(f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}")
@@ -243,7 +269,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     folded = usable.groupBy("set_id").agg(F.min_by(F.struct("doc_id", "left", "right"), "doc_id").alias("s"))
     keyed = folded.select(F.col("s.doc_id").alias("node"), F.explode(F.flatten(F.transform(
         "s.left", lambda x: F.transform("s.right", lambda y: F.xxhash64(x, y))))).alias("key"))
-    members = _shared(keyed, "node", "buckets")
+    members = saved(_of_several(keyed, "node"), "buckets")
     every_text = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where(F.col("text").isNotNull())
     texts = saved(every_text.join(members.select("node").distinct(), "node"), "texts")
 
@@ -256,7 +282,8 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         last = turn > 1 and links.isEmpty()
         if last:
             discard(members, texts)
-            rare = _rare_shingles(every_text, _with_parts(every_text.join(first.select("node"), "node", "left_semi"), parts), size, percent)
+            often = shingle_frequency(every_text, size, slots_for(sketches.agg(F.sum("n_shingles")).first()[0] or 0))
+            rare = _rare_shingles(often, _with_parts(every_text.join(first.select("node"), "node", "left_semi"), parts), size, percent)
             pairs = saved(_remaining_pairs(rare, percent).join(tested, ["a", "b"], "left_anti"), "remaining-pairs")
             discard(rare)
             # Joined with both sides of the pairs, so all other texts are left out first.

@@ -133,6 +133,17 @@ def test_links_at_exactly_the_limit_are_found(spark):
     assert got == {i: i - i % 2 for i in range(800)} | {5000: 5000, 5001: 5001}
 
 
+def test_rare_shingles_are_told_from_frequent_ones_in_a_large_corpus(spark):
+    # With more shingles there are more slots, so that a slot doesn't fill up with different ones.
+    assert [near_duplicates.slots_for(n) for n in (0, 10 ** 7, 10 ** 8)] == [1 << 16, 1 << 19, 1 << 22]
+    docs = [(i, f"common words own{i}") for i in range(300)] + [(300, None), (301, " ")]
+    slots = near_duplicates.slots_for(10 ** 8)
+    often = near_duplicates.shingle_frequency(frame(spark, docs), 2, slots)
+    common, own = (int(near_duplicates.shingle_hashes([t], 2)[0][0]) % slots for t in ("common words", "words own7"))
+    assert len(often) == slots
+    assert often[common] > 60 and often[own] == 8
+
+
 def test_small_parts_beside_a_large_one_are_linked(spark):
     common = [f"w{i}" for i in range(100)]
     # Neighbours in the group are similar, and each holds the common words and 28 more: too many for the last two texts.
