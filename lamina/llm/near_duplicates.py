@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lamina.llm.common import discard, read, saved, with_computed
@@ -34,6 +34,7 @@ SLOT_SHINGLES = 32  # counted in one slot on average, to tell rare from frequent
 MAX_SLOTS = 1 << 24  # each a byte in every task
 CHUNK = 1 << 14  # slots that are added up together
 SHARED = 4  # of their rarest shingles that two sets must share to be compared
+LARGE = 500  # nodes of a part whose common shingles count as frequent
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,20 +135,29 @@ def _first_pairs(members: DataFrame) -> DataFrame:
             .groupBy(F.col("node").alias("a")).agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
 
 
-def _further_pairs(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame:
+def _open_buckets(members: DataFrame, parts: DataFrame, turn: int) -> DataFrame:
+    """(key, node, part) of the buckets in which there is something left to compare.
+
+    Buckets of a single part are done. So are those of two nodes after the first turn, which compares them.
+    """
+    several = _of_several(_with_parts(members.select("key", "node"), parts).select("key", "node", "part"), "part")
+    if turn == 1:
+        return several
+    return several.withColumn("nodes", F.count("*").over(Window.partitionBy("key"))).where("nodes > 2").drop("nodes")
+
+
+def _further_pairs(buckets: DataFrame, turn: int) -> DataFrame:
     """In each bucket, one node of every part with one of the largest part and one of the next part.
 
     The nodes and the order of the parts differ from turn to turn, so that a part
     that is similar to only some nodes of another meets them.
     """
     lot = F.xxhash64(F.lit(turn), "key", "node")
-    held = (_with_parts(members, parts).groupBy("key", "part")
-            .agg(F.count("*").alias("n"), F.min_by("node", lot).alias("node")))
+    held = buckets.groupBy("key", "part").agg(F.count("*").alias("n"), F.min_by("node", lot).alias("node"))
     top = held.groupBy("key").agg(
-        F.count("*").alias("parts"),
         F.max(F.struct("n", F.xxhash64(F.lit(turn), "key", "part").alias("lot"), "part", "node")).alias("top"))
     following = F.lead("node").over(Window.partitionBy("key").orderBy(F.xxhash64(F.lit(turn), "part"), "part"))
-    return (held.join(top.where("parts > 1"), "key").withColumn("next", following)
+    return (held.join(top, "key").withColumn("next", following)
             .select("node", F.explode(F.array("top.node", "next")).alias("other")).where("node != other")
             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
 
@@ -183,7 +193,24 @@ def shingle_frequency(texts: DataFrame, size: int, slots: int) -> np.ndarray:
     return found.ravel()
 
 
-def _rare_shingles(often: np.ndarray, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def shingle_order(texts: DataFrame, parts: DataFrame, size: int, slots: int) -> np.ndarray:
+    """A byte for the shingles of each slot: low for rare ones, and high for those that a large part has in common.
+
+    Sets that just miss a large part have most of its shingles, too. With these in the last
+    places, such a set starts with what sets it apart, and so doesn't meet every node of the part.
+    About 16 nodes of a large part tell what it has in common: shingles that 7 of them have.
+    The order decides only how much there is to compare, not what is linked.
+    """
+    often = shingle_frequency(texts, size, slots)
+    large = parts.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") >= LARGE)
+    some = saved(parts.join(large, "component").where("pmod(xxhash64(node), n) < 16").select("node"), "large-parts")
+    if some.isEmpty():
+        return often
+    common = shingle_frequency(texts.join(some, "node", "left_semi"), size, slots) >= 8 * np.log2(7 + 1)
+    return often // 2 + np.uint8(128) * common
+
+
+def _rare_shingles(order: np.ndarray, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """(key, node, n, part, place, top): the rarest shingles of the set of n of each of ``texts``, if sets of another part have them among theirs.
 
     ``top`` is the part in which most sets have the shingle.
@@ -191,16 +218,16 @@ def _rare_shingles(often: np.ndarray, texts: DataFrame, size: int, percent: int)
     Put all shingles in one order, which gives each one a place in its sets. Sets that
     overlap by ``percent`` percent have n * percent / 100 shingles in common, so the first
     SHARED of these have places below n - n * percent / 100 + SHARED. The order goes by
-    ``often``, the result of ``shingle_frequency``, so that few sets share these.
+    ``order``, the result of ``shingle_order``, so that few sets share these.
     """
-    slots = np.uint64(len(often))
+    slots = np.uint64(len(order))
 
     def rarest(batches):
         for batch in batches:
             at = 0
             for block in text_blocks(batch.column("text")):
                 sets = shingle_hashes(block, size)
-                first = [s[np.lexsort((s, often[s % slots]))[:len(s) + SHARED - -(-percent * len(s) // 100)]] for s in sets]
+                first = [s[np.lexsort((s, order[s % slots]))[:len(s) + SHARED - -(-percent * len(s) // 100)]] for s in sets]
                 counts = [len(x) for x in first]
                 nodes, parts = (batch.column(c)[at:at + len(block)].to_numpy(zero_copy_only=False) for c in ("node", "part"))
                 at += len(block)
@@ -232,19 +259,28 @@ def _remaining_pairs(held: DataFrame, percent: int) -> DataFrame:
 
     Two sets of n and m shingles are linked if they share at least
     percent * (n + m) / (100 + percent). The first SHARED of these have all others behind
-    them in both sets, which bounds their places. Only pairs that share as many shingles
-    within these bounds are left to be compared by their texts.
+    them in both sets, which bounds their places. The bound of the very first one is the
+    closest, so it alone makes the pairs. Of these, only pairs that share SHARED shingles
+    within their bounds are left to be compared by their texts.
     """
+    def common(n: str, other_n: str) -> Column:
+        return F.expr(f"({percent} * ({n} + {other_n}) + {99 + percent}) div {100 + percent}")
+
     small = held.where("part != top")
     others = held.select("key", *[F.col(c).alias(f"other_{c}") for c in ("n", "part", "place")], F.col("node").alias("other"))
     alike = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-    common = F.expr(f"({percent} * (n + other_n) + {99 + percent}) div {100 + percent}")
-    least = F.least(common, F.lit(SHARED))
-    early = (F.col("place") < F.col("n") - common + least) & (F.col("other_place") < F.col("other_n") - common + least)
-    # Each rare shingle that two nodes share gives one row.
-    return (small.join(others, "key").where(alike & early & F.expr("part != other_part and (other_part = top or node > other)"))
-            .groupBy(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b"), least.alias("least"))
-            .count().where("count >= least").select("a", "b"))
+    least = common("n", "other_n")
+    first = (F.col("place") <= F.col("n") - least) & (F.col("other_place") <= F.col("other_n") - least)
+    pairs = (small.join(others, "key").where(alike & first & F.expr("part != other_part and (other_part = top or node > other)"))
+             .select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct())
+
+    # Rows that share a doc_id can have sets of different sizes.
+    sets = held.groupBy("node", "n").agg(F.collect_list(F.struct("place", "key")).alias("rare"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("rare").alias(f"rare_{side}")), side)
+    pairs = pairs.withColumn("least", common("n_a", "n_b")).withColumn("enough", F.least("least", F.lit(SHARED)))
+    early = [F.expr(f"filter(rare_{side}, x -> x.place < n_{side} - least + enough).key") for side in ("a", "b")]
+    return pairs.where(F.size(F.array_intersect(*early)) >= F.col("enough")).select("a", "b").distinct()
 
 
 def _with_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
@@ -282,15 +318,18 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         last = turn > 1 and links.isEmpty()
         if last:
             discard(members, texts)
-            often = shingle_frequency(every_text, size, slots_for(sketches.agg(F.sum("n_shingles")).first()[0] or 0))
-            rare = _rare_shingles(often, _with_parts(every_text.join(first.select("node"), "node", "left_semi"), parts), size, percent)
+            order = shingle_order(every_text, parts, size, slots_for(sketches.agg(F.sum("n_shingles")).first()[0] or 0))
+            rare = _rare_shingles(order, _with_parts(every_text.join(first.select("node"), "node", "left_semi"), parts), size, percent)
             pairs = saved(_remaining_pairs(rare, percent).join(tested, ["a", "b"], "left_anti"), "remaining-pairs")
             discard(rare)
             # Joined with both sides of the pairs, so all other texts are left out first.
             nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             texts = saved(every_text.join(nodes, "node", "left_semi"), "texts")
         else:
-            pairs = _further_pairs(members, parts, turn).join(tested, ["a", "b"], "left_anti")
+            buckets = saved(_open_buckets(members, parts, turn), "buckets")
+            discard(members)
+            members = buckets
+            pairs = _further_pairs(members, turn).join(tested, ["a", "b"], "left_anti")
         results = saved(_confirmed(pairs, texts, size, percent), "pairs")
         tested = tested.unionByName(results.select("a", "b"))
         links = results.where("linked").select("a", "b")

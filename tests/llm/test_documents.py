@@ -153,6 +153,36 @@ def test_small_parts_beside_a_large_one_are_linked(spark):
     assert got == {i: 0 for i in range(300)} | {1000: 1000, 1001: 1000}
 
 
+def test_texts_that_just_miss_a_large_group_are_not_compared_with_all_of_it(spark, monkeypatch):
+    rng = random.Random(7)
+    common = [f"c{k}" for k in range(200)]
+    core = [f"w{k}" for k in range(100)]
+    group = [(i, " ".join([*core[:98], f"x{i}", f"y{i}"])) for i in range(600)]
+    near = [(i, " ".join([*core[:75], *rng.sample(common, 25)])) for i in range(1000, 1040)]
+    # The words that set these apart are more frequent than those of the group.
+    other = [(i, " ".join([*common, *(f"o{i}x{k}" for k in range(150))])) for i in range(2000, 2800)]
+    compared = []
+    made = near_duplicates._remaining_pairs
+
+    def counted(*args):
+        pairs = made(*args)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_remaining_pairs", counted)
+    found = near_duplicates.link_components(frame(spark, group + near + other), size=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: 0 if i < 600 else i for i, _ in group + near + other}
+    assert len(compared) == 1 and compared[0] < 1000
+
+
+def test_buckets_with_nothing_left_to_compare_are_dropped(spark):
+    buckets = {1: (1, 2), 2: (1, 3), 3: (1, 2, 3), 4: (3, 4, 5)}
+    members = spark.createDataFrame([(key, node) for key, nodes in buckets.items() for node in nodes], "key long, node long")
+    parts = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    left = [{r.key for r in near_duplicates._open_buckets(members, parts, turn).collect()} for turn in (1, 2)]
+    assert left == [{2, 3, 4}, {3, 4}]
+
+
 def test_shards_fit_and_only_large_ones_split(spark):
     rng = random.Random(3)
     docs = [(i, "x" * rng.randint(0, 90)) for i in range(300)] + [(7, "y" * 40)] * 200 + [(1000, "z" * 5000)]
